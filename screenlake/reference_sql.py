@@ -1,0 +1,16 @@
+"""Reference SQL for DuckDB, one ``.sql`` file per query beside the job code.
+
+Each file states what a query returns over the feed tables, registered as
+views under their own names.  The tests run it in DuckDB and compare the
+result with the Spark job.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "jobs" / "sql"
+
+
+def reference_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
