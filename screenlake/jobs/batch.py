@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenlake.jobs.layers import Layers
 from screenlake.operators import propensity
-from screenlake.plans import bronze, gold, identity, reports
-from screenlake.sources.feed_tables import read_feed_table
+from screenlake.plans import bronze, gold, identity, loads, reports
+from screenlake.plans.loads import in_parallel
+from screenlake.sources.feed_tables import read_feed_table, read_table
 from screenlake.sources.feeds import DETECTIONS, FEEDS
 from screenlake.sources.store import LakeStore, new_work_root
 
@@ -303,3 +304,23 @@ def detection_propensity_model(spark: SparkSession, tables_dir: str) -> DataFram
     model = propensity.fit_propensity(training)
     model.write().overwrite().save(store.path("gold", "propensity_model"))
     return store.write(propensity.score_patients(model, stored), "gold", "detection_propensity")
+
+
+# ----------------------------------------------------------------- loads
+
+
+def load_mode_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load mode (full or incremental) chosen for each requested run."""
+    return loads.load_mode_dispatch(read_table(spark, tables_dir, "load_requests"))
+
+
+def silver_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store bronze from every landed row, then rebuild silver and gold from it: 12 dataset counts."""
+    store = _store(spark, "refresh")
+    in_parallel([
+        lambda feed=feed: store.write_bronze_full(
+            bronze.to_bronze(read_feed_table(spark, tables_dir, feed), feed), feed.name
+        )
+        for feed in FEEDS.values()
+    ])
+    return loads.refresh(spark, store)

@@ -37,18 +37,23 @@ def rename_by_position(df: DataFrame, feed: Feed) -> DataFrame:
     return df.toDF(*feed.columns, *df.columns[len(feed.columns):])
 
 
-def to_bronze(feed_rows: DataFrame, feed: Feed | str) -> DataFrame:
+def bronze_columns(feed: Feed | str) -> list:
+    """Bronze column expressions of ``feed`` over rows with bronze names."""
+    spec = FEEDS[feed] if isinstance(feed, str) else feed
+    if spec is RISK_SCORES:
+        return [
+            F.col(c) if c not in CANCERS else scale_probability(c, LIKELIHOOD_SCALE).alias(c)
+            for c in spec.columns
+        ]
+    return [F.col(c) for c in spec.columns]
+
+
+def to_bronze(feed_rows: DataFrame, feed: Feed | str, extra: list | None = None) -> DataFrame:
     """Project feed rows onto the bronze columns of ``feed`` (with scaling for scores).
 
-    Extra columns after the feed's own, such as landing metadata, are dropped.
+    Other columns, such as landing metadata, are dropped unless listed in ``extra``.
     """
-    spec = FEEDS[feed] if isinstance(feed, str) else feed
-    if spec is RISK_SCORES:
-        return feed_rows.select(
-            *[F.col(c) for c in spec.columns if c not in CANCERS],
-            *[scale_probability(c, LIKELIHOOD_SCALE).alias(c) for c in CANCERS],
-        )
-    return feed_rows.select(*spec.columns)
+    return feed_rows.select(*bronze_columns(feed), *(extra or []))
 
 
 def bronze_details(rows: DataFrame) -> DataFrame:

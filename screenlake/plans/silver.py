@@ -132,12 +132,14 @@ def silver_detections(bronze: DataFrame, as_of: dt.date = DEFAULT_AS_OF, env: st
     )
 
 
-def silver_risk_scores(bronze: DataFrame, as_of: dt.date = DEFAULT_AS_OF, env: str = DEFAULT_ENV) -> DataFrame:
+def silver_risk_scores(
+    bronze: DataFrame, as_of: dt.date = DEFAULT_AS_OF, env: str = DEFAULT_ENV, keep: list[str] | None = None
+) -> DataFrame:
     """Typed scores, rounded likelihoods, their mean and maximum and both tiers.
 
     Mean, maximum and likelihood tier read the unrounded bronze values; all
     are computed in one projection so that the rounded outputs never feed
-    the derived ones.
+    the derived ones.  Columns named in ``keep`` are passed through at the end.
     """
     total = to_int("total_risk_score")
     return bronze.where(F.col("id").isNotNull()).select(
@@ -152,6 +154,7 @@ def silver_risk_scores(bronze: DataFrame, as_of: dt.date = DEFAULT_AS_OF, env: s
         probability_tier(CANCERS).alias("cancer_risk_group"),
         score_tier(total).alias("risk_group"),
         *snapshot(as_of, env, env_name="current_environment"),
+        *(keep or []),
     )
 
 
