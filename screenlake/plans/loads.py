@@ -29,8 +29,9 @@ from screenlake.sources.feeds import ARRIVED_AT, FEEDS, LANDING_FILE, Feed
 from screenlake.sources.landing import full_load_glob, increment_glob, read_landed, stream_landed
 from screenlake.sources.store import BATCH_COLUMN, FULL_LOAD_BATCH, LakeStore
 
-# Hidden lineage columns kept in bronze next to the landed text.
-LINEAGE = [F.col(LANDING_FILE).alias("_landing_file"), F.col(ARRIVED_AT).alias("_arrived_at")]
+def lineage() -> list[Column]:
+    """Hidden lineage columns kept in bronze next to the landed text."""
+    return [F.col(LANDING_FILE).alias("_landing_file"), F.col(ARRIVED_AT).alias("_arrived_at")]
 
 # Bronze dataset name of each feed.
 BRONZE_DATASETS = {feed.name: name for name, (feed, _) in BRONZE_BUILDERS.items()}
@@ -96,7 +97,7 @@ def load_bronze_full(spark: SparkSession, landing_dir: str, store: LakeStore) ->
 
     def load(feed: Feed) -> tuple[int, int]:
         rows = read_landed(spark, full_load_glob(landing_dir, feed), feed)
-        store.write_bronze_full(to_bronze(rows, feed, LINEAGE), feed.name)
+        store.write_bronze_full(to_bronze(rows, feed, lineage()), feed.name)
         loaded = (
             store.spark.read.parquet(store.bronze_path(feed.name))
             .agg(F.count_distinct("_landing_file").alias("files"), F.count(F.lit(1)).alias("rows"))
@@ -138,7 +139,7 @@ def epoch_totals(store: LakeStore) -> dict[str, int]:
 
 def _bronze_batch_writer(store: LakeStore, feed: Feed, epoch: str, run: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_bronze_batch(to_bronze(batch, feed, LINEAGE), feed.name, batch_id)
+        store.write_bronze_batch(to_bronze(batch, feed, lineage()), feed.name, batch_id)
         written = batch.sparkSession.read.parquet(f"{store.bronze_path(feed.name)}/{BATCH_COLUMN}={batch_id}")
         counts = written.agg(
             F.count_distinct("_landing_file").alias("files"), F.count(F.lit(1)).alias("rows")
