@@ -190,27 +190,35 @@ def row_max(cols: list[ColumnOrName], digits: int = 2) -> Column:
     return F.round(F.greatest(*[_c(c) for c in cols]), digits)
 
 
-def probability_tier(cols: list[ColumnOrName] | None = None) -> Column:
+def probability_tier(
+    cols: list[ColumnOrName] | None = None, *, contiguous: bool = False, null_label: str = "Critical"
+) -> Column:
     """Likelihood tier from the largest value p (x100): 'Low', 'Moderate', 'High' or 'Critical'.
 
-    p < 15 is 'Low', 15..39 'Moderate', 40..59 'High'; everything else,
-    including values between the bands and NULL, is 'Critical'.
+    By default p < 15 is 'Low', 15..39 'Moderate', 40..59 'High'; everything
+    else, including values between the bands (39 < p < 40) and NULL, is
+    'Critical'.  ``contiguous=True`` closes the gaps with cut points 15, 40
+    and 60; ``null_label`` names the tier of a row with no likelihood.
     """
     cols = cols or CANCERS
     p = F.greatest(*[_c(c) * F.lit(100.0) for c in cols])
-    return (
-        F.when(p < 15, F.lit("Low"))
-        .when(p.between(15, 39), F.lit("Moderate"))
-        .when(p.between(40, 59), F.lit("High"))
-        .otherwise(F.lit("Critical"))
-    )
-
-
-def score_tier(total: ColumnOrName) -> Column:
+    if contiguous:
+        tiers = F.when(p < 15, F.lit("Low")).when(p < 40, F.lit("Moderate")).when(p < 60, F.lit("High"))
+    else:
+        tiers = (
+            F.when(p < 15, F.lit("Low"))
+            .when(p.between(15, 39), F.lit("Moderate"))
+            .when(p.between(40, 59), F.lit("High"))
+        )
+    return F.when(p.isNull(), F.lit(null_label)).otherwise(tiers.otherwise(F.lit("Critical")))
+
+
+def score_tier(total: ColumnOrName, *, null_label: str = "Critical") -> Column:
     """Score tier of an integer total: <20 'Low', 20..49 'Moderate', 50..74 'High', else 'Critical'."""
     t = _c(total)
     return (
-        F.when(t < 20, F.lit("Low"))
+        F.when(t.isNull(), F.lit(null_label))
+        .when(t < 20, F.lit("Low"))
         .when(t.between(20, 49), F.lit("Moderate"))
         .when(t.between(50, 74), F.lit("High"))
         .otherwise(F.lit("Critical"))

@@ -55,6 +55,27 @@ GOLD_DATASETS = [
     "gold_age_group_detection_rate",
 ]
 
+# Table comments used when stored datasets are published to the catalog.
+DATASET_COMMENTS = {
+    "bronze_details": "Landed patient details, raw text under snake_case names",
+    "bronze_demographics": "Landed demographics, raw text under snake_case names",
+    "bronze_risk_factors": "Landed risk-factor flags, raw text",
+    "bronze_detections": "Landed detection events, raw text",
+    "bronze_risk_scores": "Landed risk scores, likelihoods read as numbers and scaled by ten",
+    "silver_details": "Patient details with typed id, name and address structs, birth date, checked phones, age band",
+    "silver_demographics": "Demographics with recoded language and income and socio-economic profiles",
+    "silver_risk_factors": "Risk factors as 0/1 flags with their count and a profile struct",
+    "silver_detections": "Detections with typed date, stage number and detection type",
+    "silver_risk_scores": "Risk scores with rounded likelihoods, their mean and maximum, and both tiers",
+    "gold_patient_profile": "Patient details joined with demographics, income as a number",
+    "gold_risk_profile": "Risk factors joined with scores for each patient",
+    "gold_detection_metrics": "Detections re-stamped for the gold layer",
+    "gold_suburb_summary": "Patient profile rows per suburb",
+    "gold_insurance_income_summary": "Distinct patients per insurance class and income band",
+    "gold_risk_vs_detection": "Mean detection probability and joined rows per risk-factor count",
+    "gold_age_group_detection_rate": "Detection rate per age band",
+}
+
 # Independent table writes submitted at the same time.
 PARALLEL_JOBS = 6
 
@@ -207,8 +228,14 @@ def in_parallel(tasks: list) -> list:
 # --------------------------------------------------------- silver, gold
 
 
-def refresh(spark: SparkSession, store: LakeStore, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild and store five silver and seven gold tables; dataset, layer and row_count of each."""
+def refresh(
+    spark: SparkSession, store: LakeStore, as_of: dt.date = DEFAULT_AS_OF, catalog: str | None = None
+) -> DataFrame:
+    """Rebuild and store five silver and seven gold tables; dataset, layer and row_count of each.
+
+    With ``catalog`` set, each table is also registered as ``<catalog>_<layer>.<dataset>``
+    with its comment and a ``quality`` property naming its layer.
+    """
     stored: dict[str, DataFrame] = dict(
         zip(
             [name for name, _, _ in SILVER_DATASETS],
@@ -244,10 +271,18 @@ def refresh(spark: SparkSession, store: LakeStore, as_of: dt.date = DEFAULT_AS_O
     names = [n for n, _, _ in SILVER_DATASETS] + GOLD_DATASETS
     counts = in_parallel([lambda name=name: stored[name].count() for name in names])
     rows = [(name, "silver" if name.startswith("silver") else "gold", n) for name, n in zip(names, counts)]
+    if catalog:
+        for name, layer, _ in rows:
+            store.publish(layer, name, DATASET_COMMENTS[name], catalog)
     return spark.createDataFrame(rows, "dataset string, layer string, row_count bigint")
 
 
-def _with_bronze_counts(spark: SparkSession, store: LakeStore, refreshed: DataFrame) -> DataFrame:
+def _with_bronze_counts(
+    spark: SparkSession, store: LakeStore, refreshed: DataFrame, catalog: str | None = None
+) -> DataFrame:
+    if catalog:
+        for feed, name in BRONZE_DATASETS.items():
+            store.publish("bronze", feed, DATASET_COMMENTS[name], catalog)
     bronze = spark.createDataFrame(
         [(BRONZE_DATASETS[feed], "bronze", n) for feed, n in bronze_counts(store).items()],
         "dataset string, layer string, row_count bigint",
@@ -255,11 +290,13 @@ def _with_bronze_counts(spark: SparkSession, store: LakeStore, refreshed: DataFr
     return bronze.unionByName(refreshed)
 
 
-def full_load(spark: SparkSession, landing_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def full_load(
+    spark: SparkSession, landing_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF, catalog: str | None = None
+) -> DataFrame:
     """Reset the lake, load every full-load file, rebuild silver and gold: 17 dataset counts."""
     store = LakeStore(spark, root)
     load_bronze_full(spark, landing_dir, store)
-    return _with_bronze_counts(spark, store, refresh(spark, store, as_of))
+    return _with_bronze_counts(spark, store, refresh(spark, store, as_of, catalog), catalog)
 
 
 def incremental_load(
@@ -268,11 +305,12 @@ def incremental_load(
     root: str,
     as_of: dt.date = DEFAULT_AS_OF,
     max_files_per_trigger: int | None = None,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Append unseen increment files of all five feeds, then rebuild silver and gold: 17 counts."""
     store = LakeStore(spark, root)
     await_streams(start_increment_streams(spark, landing_dir, store, "incremental", max_files_per_trigger))
-    return _with_bronze_counts(spark, store, refresh(spark, store, as_of))
+    return _with_bronze_counts(spark, store, refresh(spark, store, as_of, catalog), catalog)
 
 
 def silver_gold_refresh(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -72,6 +72,23 @@ class LakeStore:
         df.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def publish(self, layer: str, name: str, comment: str, database_prefix: str) -> str:
+        """Register a stored table in the session catalog with a comment and its layer.
+
+        The table is external (it points at the stored folder) in database
+        ``<prefix>_<layer>`` and carries the table property ``quality=<layer>``.
+        Returns the qualified table name.
+        """
+        database = f"{database_prefix}_{layer}"
+        table = f"{database}.{name}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.catalog.createTable(
+            table, path=self.path(layer, name), source="parquet", description=comment
+        )
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('quality' = '{layer}')")
+        return table
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 

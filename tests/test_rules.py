@@ -113,3 +113,14 @@ def test_rounding_mean_max_and_tiers(session):
 def test_percent(session):
     df = session.createDataFrame([(2, 3), (1, 0)], "a long, b long")
     assert [r[0] for r in df.select(rules.percent("a", "b")).collect()] == [66.67, None]
+
+
+def test_tier_options(session):
+    contiguous = apply(
+        session, lambda c: rules.probability_tier([c, c], contiguous=True), [0.149, 0.395, 0.599, 0.60, None], "double"
+    )
+    assert contiguous == ["Low", "Moderate", "High", "Critical", "Critical"]
+    labelled = apply(session, lambda c: rules.probability_tier([c, c], null_label="Unknown"), [None, 0.395], "double")
+    assert labelled == ["Unknown", "Critical"]
+    scores = apply(session, lambda c: rules.score_tier(rules.to_int(c), null_label="Unknown"), [None, "80"])
+    assert scores == ["Unknown", "Critical"]
