@@ -207,6 +207,20 @@ def patient_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def urgent_without_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Urgent recall patients with no detection on record, with suburb and mobile."""
+    layers = Layers(spark, tables_dir)
+    return reports.urgent_without_detection(
+        layers.recall_status_by_patient, layers.silver_detections, layers.latest_patient_details
+    )
+
+
+def detection_rate_by_likelihood_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct patients, detected patients and rate per modelled likelihood tier."""
+    layers = Layers(spark, tables_dir)
+    return reports.detection_rate_by_likelihood_tier(layers.gold_risk_profile, layers.silver_detections)
+
+
 def detection_mix_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.detection_mix_by_type(Layers(spark, tables_dir).silver_detections)
 

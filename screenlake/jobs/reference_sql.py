@@ -449,6 +449,19 @@ FROM latest_patient_details d
 LEFT JOIN latest_demographics g ON d.patient_id = g.patient_id
 LEFT JOIN recall_status_by_patient r ON d.patient_id = r.patient_id"""
 
+URGENT_WITHOUT_DETECTION_SQL = f"""WITH {_RISK}, {RECALL_STATUS_CTE}, {_LATEST_DETAILS}, {SILVER_DETECTIONS_CTE}
+SELECT r.patient_id, r.max_cancer_probability, r.total_risk_score, {_suburb('l.address')} AS suburb, l.mobile AS mobile_phone
+FROM recall_status_by_patient r LEFT JOIN latest_patient_details l ON r.patient_id = l.patient_id
+WHERE r.recall_status = 'Urgent'
+  AND NOT EXISTS (SELECT 1 FROM silver_detections x WHERE x.patient_id = r.patient_id)"""
+
+DETECTION_RATE_BY_LIKELIHOOD_TIER_SQL = f"""WITH {_RISK}, {SILVER_DETECTIONS_CTE},
+tiers AS (SELECT DISTINCT patient_id, cancer_risk_group FROM gold_risk_profile WHERE patient_id IS NOT NULL),
+hits AS (SELECT DISTINCT patient_id FROM silver_detections WHERE patient_id IS NOT NULL)
+SELECT t.cancer_risk_group, count(*) AS patients, count(h.patient_id) AS detected_patients,
+       {_round('100.0 * count(h.patient_id) / count(*)')} AS detection_rate_percent
+FROM tiers t LEFT JOIN hits h ON t.patient_id = h.patient_id GROUP BY t.cancer_risk_group"""
+
 LOAD_MODE_DISPATCH_SQL = """SELECT run_id, requested_at,
        CASE WHEN lower(job_type) = 'prime' THEN 'full' ELSE 'incremental' END AS mode
 FROM load_requests"""
@@ -506,6 +519,8 @@ REFERENCE_SQL = {
     "patient_recall_list": PATIENT_RECALL_LIST_SQL,
     "patient_summary": PATIENT_SUMMARY_SQL,
     "load_mode_dispatch": LOAD_MODE_DISPATCH_SQL,
+    "urgent_without_detection": URGENT_WITHOUT_DETECTION_SQL,
+    "detection_rate_by_likelihood_tier": DETECTION_RATE_BY_LIKELIHOOD_TIER_SQL,
 }
 
 

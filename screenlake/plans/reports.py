@@ -248,6 +248,56 @@ def patient_summary(
     )
 
 
+def urgent_without_detection(status_by_patient: DataFrame, detections: DataFrame, latest_details: DataFrame) -> DataFrame:
+    """Urgent recall patients with no detection on record: the outreach list for first screening.
+
+    An anti-join against the distinct detected ids, then the newest contact
+    details; a patient without a details row keeps NULL contacts.
+    """
+    detected = (
+        detections.where(F.col("patient_id").isNotNull()).select(F.col("patient_id").alias("_did")).distinct()
+    )
+    urgent = status_by_patient.where(F.col("recall_status") == "Urgent").join(
+        detected, F.col("patient_id") == F.col("_did"), "left_anti"
+    )
+    contacts = latest_details.select(
+        F.col("patient_id").alias("_pid"),
+        extract_suburb("address").alias("suburb"),
+        F.col("mobile").alias("mobile_phone"),
+    )
+    return urgent.join(contacts, F.col("patient_id") == F.col("_pid"), "left").select(
+        "patient_id", "max_cancer_probability", "total_risk_score", "suburb", "mobile_phone"
+    )
+
+
+def detection_rate_by_likelihood_tier(risk_profile: DataFrame, detections: DataFrame) -> DataFrame:
+    """Per likelihood tier: distinct patients, how many have a detection, and the percentage.
+
+    Shows whether the modelled likelihood tiers separate patients who go on
+    to have a detection.  A patient counts in every tier of their rows.
+    """
+    tiers = (
+        risk_profile.where(F.col("patient_id").isNotNull())
+        .select("patient_id", "cancer_risk_group")
+        .distinct()
+    )
+    detected = (
+        detections.where(F.col("patient_id").isNotNull())
+        .select(F.col("patient_id").alias("_did"))
+        .distinct()
+        .withColumn("_hit", F.lit(1))
+    )
+    counts = (
+        tiers.join(detected, F.col("patient_id") == F.col("_did"), "left")
+        .groupBy("cancer_risk_group")
+        .agg(F.count(F.lit(1)).alias("patients"), F.count("_hit").alias("detected_patients"))
+    )
+    return counts.select(
+        "cancer_risk_group", "patients", "detected_patients",
+        percent("detected_patients", "patients").alias("detection_rate_percent"),
+    )
+
+
 # ------------------------------------------------------------ detections
 
 
