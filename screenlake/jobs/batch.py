@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenlake.jobs.layers import Layers
 from screenlake.operators import propensity
-from screenlake.plans import bronze, gold, identity, loads, reports
+from screenlake.plans import bronze, gold, identity, loads, reports, risk_parts
 from screenlake.plans.loads import in_parallel
 from screenlake.sources.feed_tables import read_feed_table, read_table
 from screenlake.sources.feeds import DETECTIONS, FEEDS
@@ -149,7 +149,9 @@ def gold_age_group_detection_rate(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def recall_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.recall_counts(Layers(spark, tables_dir).gold_risk_profile)
+    """Distinct patients per recall status over the risk profile."""
+    layers = Layers(spark, tables_dir)
+    return risk_parts.recall_counts(layers.silver_risk_factors, layers.silver_risk_scores)
 
 
 def recall_status_by_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,11 +159,15 @@ def recall_status_by_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.risk_segmentation(Layers(spark, tables_dir).gold_risk_profile)
+    """Distinct patients per likelihood tier and score tier over the risk profile."""
+    layers = Layers(spark, tables_dir)
+    return risk_parts.risk_segmentation(layers.silver_risk_factors, layers.silver_risk_scores)
 
 
 def cancer_likelihood_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cancer_likelihood_distribution(Layers(spark, tables_dir).gold_risk_profile)
+    """Count, mean, minimum and maximum of each likelihood over the risk profile's rows."""
+    layers = Layers(spark, tables_dir)
+    return risk_parts.cancer_likelihood_distribution(layers.silver_risk_factors, layers.silver_risk_scores)
 
 
 def detection_stage_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,7 +317,9 @@ def patient_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
 def detection_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on patients with id % 5 != 0, store the model, and score every profiled patient."""
     layers = Layers(spark, tables_dir)
-    examples = propensity.patient_features(layers.gold_risk_profile, layers.silver_detections)
+    examples = propensity.patient_features(
+        layers.silver_risk_factors, layers.silver_risk_scores, layers.silver_detections
+    )
     store = _store(spark, "propensity")
     stored = store.write(examples, "gold", "propensity_examples")
     training, _ = propensity.holdout(stored)

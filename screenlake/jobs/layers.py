@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from screenlake.functions.rules import DEFAULT_AS_OF
-from screenlake.plans import bronze, gold, reports, silver
+from screenlake.plans import bronze, gold, reports, risk_parts, silver
 from screenlake.sources.feed_tables import read_feed_table
 from screenlake.sources.feeds import DEMOGRAPHICS, DETAILS, DETECTIONS, FEEDS, RISK_FACTORS, RISK_SCORES
 
@@ -70,7 +70,7 @@ class Layers:
     # Shared report inputs.
     @property
     def recall_status_by_patient(self) -> DataFrame:
-        return reports.recall_status_by_patient(self.gold_risk_profile)
+        return risk_parts.recall_status_by_patient(self.silver_risk_factors, self.silver_risk_scores)
 
     @property
     def latest_patient_details(self) -> DataFrame:

@@ -1,8 +1,9 @@
 """Detection propensity: a logistic model of "has a detection" from risk factors and scores.
 
-Features are built per patient with one grouped aggregate over the risk
-profile, the label with a semi-join against detections, and the model is
-fitted with Spark ML so training is distributed like any other stage.
+Features are built per patient with grouped aggregates over the factor and
+score tables, the label with a join against the distinct detected ids, and
+the model is fitted with Spark ML so training is distributed like any other
+stage.
 """
 
 from __future__ import annotations
@@ -19,27 +20,41 @@ from screenlake.sources.feeds import FACTORS, SCORES
 NUMERIC_FEATURES = [*FACTORS, *SCORES, "total_risk_score", "risk_factor_count"]
 
 
-def patient_features(risk_profile: DataFrame, detections: DataFrame) -> DataFrame:
-    """One example per patient: mean of each feature over the patient's rows, gaps as 0, and a label.
+def patient_features(factors: DataFrame, scores: DataFrame, detections: DataFrame) -> DataFrame:
+    """One example per patient with a factor row: feature means, gaps as 0, and a label.
 
-    ``scores_missing`` marks patients with no score values at all.
+    The means equal those over the patient's risk-profile rows (every factor
+    row pairs with every score row), but each side is averaged per patient
+    on its own, so a patient with many rows on both sides never multiplies.
+    ``scores_missing`` marks patients with no total score at all.
     """
-    means = [F.avg(F.col(c).cast("double")).alias(c) for c in NUMERIC_FEATURES]
-    per_patient = (
-        risk_profile.where(F.col("patient_id").isNotNull())
-        .groupBy("patient_id")
-        .agg(*means, F.count("total_risk_score").alias("_scored"))
+    factor_cols = [*FACTORS, "risk_factor_count"]
+    score_cols = [*SCORES, "total_risk_score"]
+    per_factor = (
+        factors.where(F.col("id").isNotNull())
+        .groupBy(F.col("id").alias("patient_id"))
+        .agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in factor_cols])
+    )
+    per_score = (
+        scores.where(F.col("id").isNotNull())
+        .groupBy(F.col("id").alias("_sid"))
+        .agg(
+            *[F.avg(F.col(c).cast("double")).alias(c) for c in score_cols],
+            F.count("total_risk_score").alias("_scored"),
+        )
     )
     detected = (
         detections.where(F.col("patient_id").isNotNull())
         .select(F.col("patient_id").alias("_did"))
         .distinct()
     )
-    labelled = per_patient.join(detected, F.col("patient_id") == F.col("_did"), "left")
+    labelled = per_factor.join(per_score, F.col("patient_id") == F.col("_sid"), "left").join(
+        detected, F.col("patient_id") == F.col("_did"), "left"
+    )
     return labelled.select(
         "patient_id",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES],
-        (F.col("_scored") == 0).cast("double").alias("scores_missing"),
+        (F.coalesce(F.col("_scored"), F.lit(0)) == 0).cast("double").alias("scores_missing"),
         F.col("_did").isNotNull().cast("double").alias("label"),
     )
 
