@@ -246,6 +246,39 @@ def as_decimal(value: ColumnOrName) -> Column:
     return _c(value).cast("string").try_cast("decimal(38,18)")
 
 
+MILLIS_PER_DAY = 86_400_000
+
+
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """TIMESTAMP_NTZ holding the UTC wall-clock time of an instant, whatever the session time zone.
+
+    Built from whole days and milliseconds since the epoch, so no zone rule
+    (and no daylight-saving gap or overlap) is involved.
+    """
+    ms = F.unix_millis(_c(instant))
+    days = F.floor(ms / F.lit(MILLIS_PER_DAY))
+    rest = ms - days * F.lit(MILLIS_PER_DAY)
+    day = F.date_from_unix_date(days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(day),
+        F.month(day),
+        F.dayofmonth(day),
+        F.floor(rest / 3_600_000).cast("int"),
+        F.floor((rest % 3_600_000) / 60_000).cast("int"),
+        ((rest % 60_000) / F.lit(1000.0)).cast("decimal(8,6)"),
+    )
+
+
+def utc_epoch_millis(wall_clock: ColumnOrName) -> Column:
+    """Milliseconds since the epoch of a TIMESTAMP_NTZ read as UTC wall-clock time."""
+    ts = _c(wall_clock)
+    day_ms = F.unix_date(F.to_date(ts)).cast("long") * F.lit(MILLIS_PER_DAY)
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1000
+    seconds = (F.second(ts).cast("long") * 1000)
+    fraction = (F.date_part(F.lit("SECOND"), ts) * 1000).cast("long") - seconds
+    return day_ms + clock + seconds + fraction
+
+
 def snapshot(as_of: dt.date | None = None, env: str = DEFAULT_ENV, *, env_name: str = "Current_Environment") -> list[Column]:
     """The snapshot stamp: run date and environment label."""
     return [

@@ -11,7 +11,8 @@ whose columns are renamed or reordered instead of silently swapping values.
 An unquoted empty field reads as NULL and a quoted empty field (``""``) as
 the empty string, so both survive a round trip.  The landing metadata of
 every row comes from the file itself: ``landing_file`` is the file name and
-``arrived_at`` its modification time, the moment it landed.
+``arrived_at`` its modification time, the moment it landed, as UTC wall-clock
+time (independent of the session time zone).
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenlake.functions.rules import utc_wall_clock
 from screenlake.sources.feeds import ARRIVED_AT, FEEDS, FULL_LOAD_PREFIX, LANDING_FILE, Feed
 
 # Text that marks NULL inside the CSV parser; it is never written by producers,
@@ -58,7 +60,7 @@ def _with_landing_metadata(df: DataFrame, feed: Feed) -> DataFrame:
     return df.select(
         *[F.col(f"`{h}`").alias(c) for h, c in zip(feed.header, feed.columns)],
         F.col("_metadata.file_name").alias(LANDING_FILE),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(ARRIVED_AT),
+        utc_wall_clock(F.col("_metadata.file_modification_time")).alias(ARRIVED_AT),
     )
 
 

@@ -124,3 +124,20 @@ def test_tier_options(session):
     assert labelled == ["Unknown", "Critical"]
     scores = apply(session, lambda c: rules.score_tier(rules.to_int(c), null_label="Unknown"), [None, "80"])
     assert scores == ["Unknown", "Critical"]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Australia/Sydney"])
+def test_wall_clock_round_trip_ignores_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # Includes the hours that daylight saving skips or repeats in those zones.
+        values = [dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 4, 6, 2, 30), dt.datetime(2025, 1, 6, 2, 0, 0, 250000)]
+        df = spark.createDataFrame([(v,) for v in values], "t timestamp_ntz")
+        ms = df.select(rules.utc_epoch_millis("t").alias("ms"))
+        expected = [int((v - dt.datetime(1970, 1, 1)).total_seconds() * 1000) for v in values]
+        assert [r.ms for r in ms.collect()] == expected
+        back = ms.select(rules.utc_wall_clock(F.timestamp_millis("ms")).alias("t"))
+        assert [r.t for r in back.collect()] == values
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
