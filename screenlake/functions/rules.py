@@ -202,6 +202,11 @@ def probability_tier(
     """
     cols = cols or CANCERS
     p = F.greatest(*[_c(c) * F.lit(100.0) for c in cols])
+    return tier_of_percent(p, contiguous=contiguous, null_label=null_label)
+
+
+def tier_of_percent(p: Column, *, contiguous: bool = False, null_label: str = "Critical") -> Column:
+    """The likelihood tier of an already computed largest value x100 (see :func:`probability_tier`)."""
     if contiguous:
         tiers = F.when(p < 15, F.lit("Low")).when(p < 40, F.lit("Moderate")).when(p < 60, F.lit("High"))
     else:

@@ -25,15 +25,13 @@ from screenlake.functions.rules import (
     insurance_class,
     parse_birth_date,
     parse_detection_date,
-    probability_tier,
     recode_language,
     round_float,
-    row_max,
-    row_mean,
     score_tier,
     snapshot,
     stage_ordinal,
     sum_columns,
+    tier_of_percent,
     to_int,
     validate_phone,
 )
@@ -137,24 +135,39 @@ def silver_risk_scores(
 ) -> DataFrame:
     """Typed scores, rounded likelihoods, their mean and maximum and both tiers.
 
-    Mean, maximum and likelihood tier read the unrounded bronze values; all
-    are computed in one projection so that the rounded outputs never feed
-    the derived ones.  Columns named in ``keep`` are passed through at the end.
+    Mean, maximum and likelihood tier read the unrounded bronze values, never
+    the rounded outputs.  The row sum, maximum and tier input are computed
+    once in an inner projection and reused, which keeps the generated code
+    small enough to be compiled.  Columns named in ``keep`` are passed
+    through at the end.
     """
+    keep = keep or []
     total = to_int("total_risk_score")
-    return bronze.where(F.col("id").isNotNull()).select(
+    typed = bronze.where(F.col("id").isNotNull()).select(
         to_int("id").alias("id"),
         to_int("age").alias("age"),
         "gender",
         *[to_int(s).alias(s) for s in SCORES],
         total.alias("total_risk_score"),
+        *CANCERS,
+        sum_columns([F.col(c) for c in CANCERS]).alias("_sum"),
+        F.greatest(*[F.col(c) for c in CANCERS]).alias("_max"),
+        F.greatest(*[F.col(c) * F.lit(100.0) for c in CANCERS]).alias("_p"),
+        *keep,
+    )
+    return typed.select(
+        "id",
+        "age",
+        "gender",
+        *SCORES,
+        "total_risk_score",
         *[round_float(c).alias(c) for c in CANCERS],
-        row_mean(CANCERS).alias("avg_cancer_probability"),
-        row_max(CANCERS).alias("max_cancer_probability"),
-        probability_tier(CANCERS).alias("cancer_risk_group"),
-        score_tier(total).alias("risk_group"),
+        F.round(F.col("_sum") / F.lit(float(len(CANCERS))), 2).alias("avg_cancer_probability"),
+        F.round(F.col("_max"), 2).alias("max_cancer_probability"),
+        tier_of_percent(F.col("_p")).alias("cancer_risk_group"),
+        score_tier("total_risk_score").alias("risk_group"),
         *snapshot(as_of, env, env_name="current_environment"),
-        *(keep or []),
+        *keep,
     )
 
 
