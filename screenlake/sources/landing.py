@@ -31,6 +31,10 @@ PARSER_NULL_MARK = "\ue000"
 # late is still loaded exactly once.
 MAX_FILE_AGE = "36500d"
 
+# Upper bound on files per stream batch: a backlog is loaded as a series of
+# bounded batches rather than one batch of unbounded size.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def feed_dir(landing_dir: str, feed: Feed | str) -> str:
     name = feed.name if isinstance(feed, Feed) else feed
@@ -73,11 +77,17 @@ def read_landed(spark: SparkSession, path: str, feed: Feed | str) -> DataFrame:
 def stream_landed(
     spark: SparkSession, path: str, feed: Feed | str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of files as they land, oldest first, each file once per checkpoint."""
+    """Streaming read of files as they land, oldest first, each file once per checkpoint.
+
+    Each batch takes at most ``max_files_per_trigger`` files (default
+    :data:`DEFAULT_FILES_PER_TRIGGER`).
+    """
     spec = FEEDS[feed] if isinstance(feed, str) else feed
-    reader = _csv_options(spark.readStream, spec).option("maxFileAge", MAX_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = (
+        _csv_options(spark.readStream, spec)
+        .option("maxFileAge", MAX_FILE_AGE)
+        .option("maxFilesPerTrigger", int(max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER))
+    )
     return _with_landing_metadata(reader.csv(path), spec)
 
 
