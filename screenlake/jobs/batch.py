@@ -70,22 +70,27 @@ def bronze_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver patient details, stored: typed id, name and address structs, birth date, checked phones, age band."""
     return _stored(spark, "silver", "patient_details", Layers(spark, tables_dir).silver_details)
 
 
 def silver_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver demographics, stored: recoded language, income band and insurance class in two profile structs."""
     return _stored(spark, "silver", "patient_demographics", Layers(spark, tables_dir).silver_demographics)
 
 
 def silver_risk_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver risk factors, stored: fifteen 0/1 flags, their count and a profile struct."""
     return _stored(spark, "silver", "patient_risk_factors", Layers(spark, tables_dir).silver_risk_factors)
 
 
 def silver_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver detections, stored: typed id and date, stage number and detection type."""
     return _stored(spark, "silver", "patient_cancer_detection", Layers(spark, tables_dir).silver_detections)
 
 
 def silver_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver risk scores, stored: typed scores, rounded likelihoods, mean, maximum and both tiers."""
     return _stored(spark, "silver", "patient_risk_scores", Layers(spark, tables_dir).silver_risk_scores)
 
 
@@ -93,14 +98,17 @@ def silver_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_patient_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold patient profile, stored: silver details left-joined with silver demographics."""
     return _stored(spark, "gold", "patient_details_agg", Layers(spark, tables_dir).gold_patient_profile)
 
 
 def gold_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold risk profile, stored: silver risk factors left-joined with silver risk scores."""
     return _stored(spark, "gold", "patient_risk_profile_agg", Layers(spark, tables_dir).gold_risk_profile)
 
 
 def gold_detection_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold detection table, stored: silver detections re-stamped for the gold layer."""
     return _stored(
         spark, "gold", "patient_cancer_detection_metrics", Layers(spark, tables_dir).gold_detection_metrics
     )
@@ -128,6 +136,7 @@ def gold_insurance_income_summary(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def gold_risk_vs_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean detection probability and joined-row count per risk-factor count, stored."""
     layers = Layers(spark, tables_dir)
     return _stored(
         spark, "gold", "risk_vs_detection_probability",
@@ -136,6 +145,7 @@ def gold_risk_vs_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_age_group_detection_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detected rows, all rows and detection rate per age band, stored."""
     layers = Layers(spark, tables_dir)
     return _stored(
         spark, "gold", "age_group_detection_rate",
@@ -155,6 +165,7 @@ def recall_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recall_status_by_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most severe recall status per patient, with the largest likelihood and total score."""
     return Layers(spark, tables_dir).recall_status_by_patient
 
 
@@ -171,20 +182,24 @@ def cancer_likelihood_distribution(spark: SparkSession, tables_dir: str) -> Data
 
 
 def detection_stage_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections per calendar month and stage number."""
     return reports.detection_stage_trend(Layers(spark, tables_dir).gold_detection_metrics)
 
 
 def demographics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct patients per suburb, income band and primary language."""
     layers = Layers(spark, tables_dir)
     return reports.demographics_summary(layers.silver_details, layers.silver_demographics)
 
 
 def insurance_recall_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients per insurance class and recall status."""
     layers = Layers(spark, tables_dir)
     return reports.insurance_recall_counts(layers.recall_status_by_patient, layers.latest_demographics)
 
 
 def recall_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct patients per primary language and recall status."""
     layers = Layers(spark, tables_dir)
     return reports.recall_by_language(layers.recall_status_by_patient, layers.silver_demographics)
 
@@ -195,10 +210,12 @@ def patient_recall_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recall_audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of the urgent recall list, chosen by patient id."""
     return reports.recall_audit_sample(Layers(spark, tables_dir).patient_recall_list)
 
 
 def patient_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per known patient, stored as a gold table."""
     layers = Layers(spark, tables_dir)
     return _stored(
         spark, "gold", "patient_summary",
@@ -228,61 +245,75 @@ def detection_rate_by_likelihood_tier(spark: SparkSession, tables_dir: str) -> D
 
 
 def detection_mix_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detection rows and distinct patients per cancer type and detection type."""
     return reports.detection_mix_by_type(Layers(spark, tables_dir).silver_detections)
 
 
 def stage_by_detection_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage mix per detection type: rows, staged rows, mean stage, early-stage share."""
     return reports.stage_by_detection_type(Layers(spark, tables_dir).silver_detections)
 
 
 def first_detection_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's earliest dated detection with its type and stage, and their row count."""
     return reports.first_detection_per_patient(Layers(spark, tables_dir).silver_detections)
 
 
 def top_detection_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten patients with the most detection rows."""
     return reports.top_detection_patients(Layers(spark, tables_dir).silver_detections, 10)
 
 
 def orphan_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections naming a patient with no details record, per patient."""
     layers = Layers(spark, tables_dir)
     return reports.orphan_detections(layers.silver_detections, layers.silver_details)
 
 
 def detection_reporting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from detection date to file arrival, per cancer type."""
     return reports.detection_reporting_lag(Layers(spark, tables_dir).rows(DETECTIONS.name))
 
 
 def approx_probability_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of detection probability per cancer type."""
     return reports.approx_probability_quantiles(Layers(spark, tables_dir).silver_detections)
 
 
 def approx_patients_by_suburb(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct patients per suburb."""
     return reports.approx_patients_by_suburb(Layers(spark, tables_dir).silver_details)
 
 
 def age_band_risk_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct patients per age band and likelihood tier."""
     layers = Layers(spark, tables_dir)
     return reports.age_band_risk_matrix(layers.silver_details, layers.silver_risk_scores)
 
 
 def suburb_detection_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per suburb: distinct patients, those with a detection, and the percentage."""
     layers = Layers(spark, tables_dir)
     return reports.suburb_detection_rate(layers.silver_details, layers.silver_detections)
 
 
 def risk_factor_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of risk-factor rows with each factor present."""
     return reports.risk_factor_prevalence(Layers(spark, tables_dir).silver_risk_factors)
 
 
 def latest_patient_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's newest details row across all landed files."""
     return Layers(spark, tables_dir).latest_patient_details
 
 
 def latest_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's newest demographics row across all landed files."""
     return Layers(spark, tables_dir).latest_demographics
 
 
 def distinct_detection_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct detection events with copy counts and first arrival."""
     return reports.distinct_detection_events(Layers(spark, tables_dir).rows(DETECTIONS.name))
 
 
@@ -302,15 +333,18 @@ def quarantine_invalid_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and landed file: arrival, rows, distinct patients, bad keys and exact repeats."""
     return reports.landing_file_audit(Layers(spark, tables_dir).all_rows())
 
 
 def quality_expectations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pass and fail counts per data-quality rule for each feed."""
     layers = Layers(spark, tables_dir)
     return reports.quality_expectations({name: layers.rows(name) for name in FEEDS})
 
 
 def patient_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of patient ids linked by shared mobiles or identical name and birth date."""
     return identity.patient_identity_clusters(spark, Layers(spark, tables_dir).silver_details)
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -118,13 +118,9 @@ def load_bronze_full(spark: SparkSession, landing_dir: str, store: LakeStore) ->
 
     def load(feed: Feed) -> tuple[int, int]:
         rows = read_landed(spark, full_load_glob(landing_dir, feed), feed)
-        store.write_bronze_full(to_bronze(rows, feed, lineage()), feed.name)
-        loaded = (
-            store.spark.read.parquet(store.bronze_path(feed.name))
-            .agg(F.count_distinct("_landing_file").alias("files"), F.count(F.lit(1)).alias("rows"))
-            .collect()[0]
-        )
-        result = (int(loaded["files"]), int(loaded["rows"]))
+        observed, counts = with_load_counts(to_bronze(rows, feed, lineage()))
+        store.write_bronze_full(observed, feed.name)
+        result = counts()
         _write_batch_stats(store, epoch, feed.name, FULL_LOAD_BATCH, "full", *result)
         return result
 
@@ -158,14 +154,33 @@ def epoch_totals(store: LakeStore) -> dict[str, int]:
     return totals
 
 
+def with_load_counts(bronze: DataFrame):
+    """Attach an observation counting rows and landed files while ``bronze`` is written.
+
+    Returns the observed DataFrame and a function that gives (files, rows)
+    once the write has run, so the counts cost no extra pass over the data.
+    The file count gathers the distinct names of one batch's files, which a
+    batch bounds by its files-per-trigger limit.
+    """
+    observation = Observation()
+    observed = bronze.observe(
+        observation,
+        F.count(F.lit(1)).alias("rows"),
+        F.size(F.collect_set("_landing_file")).alias("files"),
+    )
+
+    def counts() -> tuple[int, int]:
+        metrics = observation.get
+        return int(metrics["files"]), int(metrics["rows"])
+
+    return observed, counts
+
+
 def _bronze_batch_writer(store: LakeStore, feed: Feed, epoch: str, run: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_bronze_batch(to_bronze(batch, feed, lineage()), feed.name, batch_id)
-        written = batch.sparkSession.read.parquet(f"{store.bronze_path(feed.name)}/{BATCH_COLUMN}={batch_id}")
-        counts = written.agg(
-            F.count_distinct("_landing_file").alias("files"), F.count(F.lit(1)).alias("rows")
-        ).collect()[0]
-        _write_batch_stats(store, epoch, feed.name, batch_id, run, counts["files"], counts["rows"])
+        observed, counts = with_load_counts(to_bronze(batch, feed, lineage()))
+        store.write_bronze_batch(observed, feed.name, batch_id)
+        _write_batch_stats(store, epoch, feed.name, batch_id, run, *counts())
 
     return write
 
