@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from screenlake.jobs.layers import Layers
+from screenlake.functions.rules import to_int
 from screenlake.operators import propensity
+from screenlake.operators.quality import split_by_key
 from screenlake.plans import bronze, gold, identity, loads, reports, risk_parts
 from screenlake.plans.loads import in_parallel
 from screenlake.sources.feed_tables import read_feed_table, read_table
@@ -324,11 +326,22 @@ def upsert_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per feed and landed file, quarantined and clean rows; quarantined rows are written aside."""
+    """Per feed and landed file, quarantined and clean rows.
+
+    Each feed's quarantined rows are written unchanged, with their landing
+    file and arrival time, to ``bronze/quarantine_<feed>``; only clean rows
+    go on to the feed's bronze table.
+    """
     layers = Layers(spark, tables_dir)
     rows = layers.all_rows()
     store = _store(spark, "quarantine")
-    store.write(reports.quarantined_rows(rows), "bronze", "quarantine")
+
+    def split(name: str) -> None:
+        clean, quarantined = split_by_key(rows[name], to_int(FEEDS[name].key))
+        store.write(quarantined, "bronze", f"quarantine_{name}")
+        store.write_bronze_full(bronze.to_bronze(clean, name), name)
+
+    in_parallel([lambda name=name: split(name) for name in rows])
     return reports.quarantine_counts(rows)
 
 
