@@ -30,3 +30,17 @@ def test_publish_sets_comment_and_layer(spark):
 def test_every_dataset_has_a_comment():
     names = set(loads.BRONZE_DATASETS.values()) | {n for n, _, _ in loads.SILVER_DATASETS} | set(loads.GOLD_DATASETS)
     assert names == set(loads.DATASET_COMMENTS)
+
+
+def test_feed_table_with_reordered_columns_is_rejected(spark, tmp_path):
+    import pytest
+
+    from screenlake.sources.feed_tables import read_feed_table
+    from screenlake.sources.feeds import DEMOGRAPHICS, HeaderMismatchError
+
+    cols = list(DEMOGRAPHICS.columns)
+    cols[1], cols[2] = cols[2], cols[1]
+    df = spark.createDataFrame([tuple(["1"] * len(cols))], ", ".join(f"{c} string" for c in cols))
+    df.write.parquet(str(tmp_path / "patient_demographics.parquet"))
+    with pytest.raises(HeaderMismatchError):
+        read_feed_table(spark, str(tmp_path), DEMOGRAPHICS)
