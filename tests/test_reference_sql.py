@@ -1,4 +1,8 @@
-"""Every job that has reference SQL returns the same rows as DuckDB, on two table folders."""
+"""Every job that has reference SQL returns the same rows as DuckDB.
+
+Runs on two table folders, and once more with ANSI mode off, since the jobs
+must give the same answer in either mode.
+"""
 
 from __future__ import annotations
 
@@ -16,9 +20,13 @@ def connections(small, odd):
     return {"small": (small, duck(small)), "odd": (odd, duck(odd))}
 
 
-@pytest.mark.parametrize("folder", ["small", "odd"])
+@pytest.mark.parametrize("folder,ansi", [("small", "true"), ("odd", "true"), ("odd", "false")])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, connections, name, folder):
+def test_matches_reference_sql(spark, connections, name, folder, ansi):
     tables_dir, con = connections[folder]
-    job = getattr(batch, name)
-    assert_same(job(spark, tables_dir), con, reference_sql()[name])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        assert_same(getattr(batch, name)(spark, tables_dir), con, reference_sql()[name])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
