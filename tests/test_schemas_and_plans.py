@@ -113,3 +113,21 @@ def test_insurance_summary_adds_up_for_unique_ids(spark, odd):
     summary = gold.gold_insurance_income_summary(one_each)
     total = summary.agg(F.sum("patient_count")).first()[0]
     assert total == one_each.where(F.col("Patient_ID").isNotNull()).select("Patient_ID").distinct().count()
+
+
+def test_null_keys_skip_the_profile_join(spark, odd):
+    profile = Layers(spark, odd).gold_patient_profile
+    plan = _plan(profile)
+    assert "Union" in plan
+    unkeyed = profile.where(F.col("Patient_ID").isNull())
+    assert unkeyed.where(F.col("Income_Profile").isNotNull()).count() == 0
+    details = Layers(spark, odd).silver_details
+    assert unkeyed.count() == details.where(F.col("Patient_ID").isNull()).count()
+
+
+def test_rename_by_position(spark):
+    from screenlake.plans.bronze import rename_by_position
+    from screenlake.sources.feeds import DETECTIONS
+
+    df = spark.createDataFrame([tuple(str(i) for i in range(6))], ", ".join(f"c{i} string" for i in range(6)))
+    assert rename_by_position(df, DETECTIONS).columns == list(DETECTIONS.columns)
