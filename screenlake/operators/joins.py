@@ -1,33 +1,31 @@
-"""Joins that keep rows with a NULL key out of the shuffle.
+"""Joins that spread rows with a NULL key instead of piling them into one partition.
 
 A NULL key never matches, but in an outer join every such row is still
 shuffled, and all of them hash to the same partition.  When junk keys are a
 large share of a feed that partition becomes one very hot task.  Here the
-NULL-key rows skip the join: they are joined against an empty right side,
-which the optimizer reduces to a projection that pads the right columns
-with NULL, and appended to the join of the rows that have a key.
+left key of a NULL-key row is replaced by a salt: a value outside the INT
+range, taken from a hash of the row, so those rows spread over all
+partitions and still match nothing.  The input is scanned once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Salted keys lie below every INT key: -2^40 minus a hash bucket in [0, 2^30).
+SALT_BASE = -(1 << 40)
+SALT_BUCKETS = 1 << 30
+
+
+def salted_key(key: Column, row: list[Column]) -> Column:
+    """``key`` as BIGINT, or for a NULL key a deterministic out-of-range value spread by ``row``."""
+    salt = F.lit(SALT_BASE) - F.pmod(F.xxhash64(*row), F.lit(SALT_BUCKETS))
+    return F.coalesce(key.cast("long"), salt)
+
 
 def left_join_keyed(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: Column,
-    on: Column,
-    project: Callable[[DataFrame], DataFrame],
+    left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, row: list[Column]
 ) -> DataFrame:
-    """``project(left LEFT JOIN right ON on)``, with rows whose ``left_key`` is NULL kept out of the shuffle.
-
-    ``project`` selects the output columns; it runs on each branch before the
-    union, so both sides may share column names.
-    """
-    keyed = left.where(left_key.isNotNull()).join(right, on, "left")
-    unkeyed = left.where(left_key.isNull()).join(right.where(F.lit(False)), on, "left")
-    return project(keyed).unionByName(project(unkeyed))
+    """``left LEFT JOIN right ON left_key = right_key`` for INT keys, with NULL left keys salted."""
+    return left.join(right, salted_key(left_key, row) == right_key.cast("long"), "left")

@@ -63,7 +63,10 @@ def gold_patient_profile(
     g = demographics.alias("g")
     income = to_num(F.col("g.income_profile.income")).cast("float")
     matched = F.col("g.income_profile").isNotNull()
-    project = lambda joined: joined.select(
+    joined = left_join_keyed(
+        d, g, F.col("d.Patient_ID"), F.col("g.Patient_ID"), [F.col(f"d.{c}") for c in PROFILE_DETAIL_COLUMNS]
+    )
+    return joined.select(
         *[F.col(f"d.{c}").alias(c) for c in PROFILE_DETAIL_COLUMNS],
         *[F.col(f"g.{src}").alias(name) for name, src in PROFILE_DEMOGRAPHIC_COLUMNS],
         F.when(
@@ -86,7 +89,6 @@ def gold_patient_profile(
         F.lit(as_of).alias("dataset_snapshot_date"),
         F.col("d.Current_Environment").alias("Current_Environment"),
     )
-    return left_join_keyed(d, g, F.col("d.Patient_ID"), F.col("d.Patient_ID") == F.col("g.Patient_ID"), project)
 
 
 def gold_risk_profile(
@@ -95,7 +97,10 @@ def gold_risk_profile(
     """Risk factors left-joined with scores; patients without scores get NULL tiers."""
     f = factors.alias("f")
     s = scores.alias("s")
-    project = lambda joined: joined.select(
+    joined = left_join_keyed(
+        f, s, F.col("f.id"), F.col("s.id"), [F.col(f"f.{c}") for c in ["Age", "gender", *FACTORS]]
+    )
+    return joined.select(
         F.col("f.id").alias("patient_id"),
         F.col("f.Age").alias("age"),
         F.col("f.gender").alias("gender"),
@@ -111,7 +116,6 @@ def gold_risk_profile(
         F.col("s.risk_group").alias("score_based_risk_group"),
         *_stamp(as_of, env),
     )
-    return left_join_keyed(f, s, F.col("f.id"), F.col("f.id") == F.col("s.id"), project)
 
 
 def gold_detection_metrics(

@@ -118,7 +118,7 @@ def test_insurance_summary_adds_up_for_unique_ids(spark, odd):
 def test_null_keys_skip_the_profile_join(spark, odd):
     profile = Layers(spark, odd).gold_patient_profile
     plan = _plan(profile)
-    assert "Union" in plan
+    assert "xxhash64" in plan
     unkeyed = profile.where(F.col("Patient_ID").isNull())
     assert unkeyed.where(F.col("Income_Profile").isNotNull()).count() == 0
     details = Layers(spark, odd).silver_details
