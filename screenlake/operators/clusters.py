@@ -7,9 +7,12 @@ quadratic number of edges.
 
 Labels are propagated by alternating two grouped minimums until nothing
 changes: each key takes the smallest label of its members, then each id
-takes the smallest label of its keys.  Every round is a pair of partial
-aggregates and one join, and the label table is checkpointed each round so
-the lineage stays short and a lost executor only repeats one round.
+takes the smallest label of its keys.  Each round then jumps every label
+to its own label's label, so a long chain of links collapses in a number
+of rounds logarithmic in its length instead of one hop per round.  Every
+round is a few partial aggregates and joins, and the label table is
+checkpointed each round so the lineage stays short and a lost executor only
+repeats one round.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from screenlake.sources.store import ensure_checkpoint_dir
 
 
 def connected_components(
-    spark: SparkSession, memberships: DataFrame, nodes: DataFrame, max_rounds: int = 100
+    spark: SparkSession, memberships: DataFrame, nodes: DataFrame, max_rounds: int = 200
 ) -> DataFrame:
     """Component label (the smallest id) of every node.
 
@@ -39,13 +42,20 @@ def connected_components(
         offered = (
             links.join(link_min, "link").groupBy("id").agg(F.min("link_component").alias("offered"))
         )
+        hooked = labels.join(offered, "id", "left").select(
+            "id",
+            F.col("component").alias("_before"),
+            F.least(F.col("component"), F.coalesce(F.col("offered"), F.col("component"))).alias("component"),
+        )
+        parents = hooked.select(F.col("id").alias("_pid"), F.col("component").alias("_parent"))
         updated = (
-            labels.join(offered, "id", "left")
+            hooked.join(parents, F.col("component") == F.col("_pid"), "left")
             .select(
                 "id",
-                F.least(F.col("component"), F.coalesce(F.col("offered"), F.col("component"))).alias("component"),
-                (F.col("offered") < F.col("component")).alias("_changed"),
+                F.least(F.col("component"), F.coalesce(F.col("_parent"), F.col("component"))).alias("component"),
+                "_before",
             )
+            .select("id", "component", (F.col("component") < F.col("_before")).alias("_changed"))
             .checkpoint()
         )
         changed = updated.where(F.col("_changed")).limit(1).count()

@@ -199,3 +199,18 @@ def test_profile_summaries_count_rows_and_distinct_patients(spark):
     suburb = [tuple(r)[:2] for r in gold.gold_suburb_summary(profile).collect()]
     insurance = [tuple(r)[:3] for r in gold.gold_insurance_income_summary(profile).collect()]
     assert suburb == [("Carlton", 2)] and insurance == [("Private", "Middle", 1)]
+
+
+def test_components_of_a_long_chain_settle_quickly(spark):
+    from screenlake.operators.clusters import connected_components
+
+    # Made-up links: ids 0..999 in one chain, each sharing a key with the next, plus a separate pair.
+    n = 1000
+    links = spark.createDataFrame(
+        [(i, f"k{i}") for i in range(n - 1)] + [(i + 1, f"k{i}") for i in range(n - 1)] + [(5000, "x"), (5001, "x")],
+        "id int, link string",
+    )
+    nodes = spark.createDataFrame([(i,) for i in range(n)] + [(5000,), (5001,), (7000,)], "id int")
+    got = {r.id: r.component for r in connected_components(spark, links, nodes, max_rounds=40).collect()}
+    assert all(got[i] == 0 for i in range(n))
+    assert got[5000] == got[5001] == 5000 and got[7000] == 7000
