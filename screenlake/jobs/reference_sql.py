@@ -449,6 +449,43 @@ FROM latest_patient_details d
 LEFT JOIN latest_demographics g ON d.patient_id = g.patient_id
 LEFT JOIN recall_status_by_patient r ON d.patient_id = r.patient_id"""
 
+SILVER_RISK_FACTORS_SQL = (
+    f"WITH {SILVER_RISK_FACTORS_CTE}\nSELECT id, Age, gender, " + ", ".join(FACTORS)
+    + ", CAST(risk_factor_count AS INTEGER) AS risk_factor_count, {"
+    + ", ".join(f"'{f}': {f}" for f in FACTORS)
+    + "} AS risk_profile, DATE '2025-06-01' AS dataset_snapshot_date, 'Prod' AS Current_Environment "
+    "FROM silver_risk_factors"
+)
+
+GOLD_DETECTION_METRICS_SQL = f"""WITH {SILVER_DETECTIONS_CTE}
+SELECT patient_id, detection_date, detection_method, cancer_type, cancer_probability,
+       {{'stage_at_detection': stage_at_detection, 'stage_int': stage_int, 'detection_type': detection_type}} AS detection_details,
+       DATE '2025-06-01' AS dataset_snapshot_date, 'Prod' AS current_environment
+FROM silver_detections"""
+
+GOLD_PATIENT_PROFILE_SQL = f"""WITH {SILVER_DETAILS_CTE}, {SILVER_DEMOGRAPHICS_CTE}
+SELECT d.Patient_ID, {{'Title': d.title, 'First_Name': d.first_name, 'Surname': d.surname}} AS Patient_Name,
+       {{'Address': d.address, 'Suburb': d.Suburb}} AS Patient_Address, d.DOB, d.Mobile_Phone, d.Home_Phone,
+       d.Work_Phone, d.Age, d.Age_Group, g.gender AS Gender, g.marital_status AS Marital_Status,
+       g.employment_status AS Employment_Status, g.education_level AS Education_Level, g.ethnicity AS Ethnicity,
+       CASE WHEN g.Patient_ID IS NOT NULL THEN
+         {{'income': CAST({_num('g.income')} AS FLOAT), 'income_group': g.income_group, 'insurance': g.insurance}} END AS Income_Profile,
+       CASE WHEN g.Patient_ID IS NOT NULL THEN
+         {{'education': g.education_level, 'employment': g.employment_status, 'income': CAST({_num('g.income')} AS FLOAT), 'income_group': g.income_group}} END AS Socioeconomic_Info,
+       DATE '2025-06-01' AS dataset_snapshot_date, 'Prod' AS Current_Environment
+FROM silver_details d LEFT JOIN silver_demographics g ON d.Patient_ID = g.Patient_ID"""
+
+GOLD_RISK_PROFILE_SQL = (
+    f"WITH {SILVER_RISK_FACTORS_CTE}, {SILVER_RISK_SCORES_CTE}\n"
+    "SELECT f.id AS patient_id, f.Age AS age, f.gender, " + ", ".join(f"f.{x}" for x in FACTORS)
+    + ", CAST(f.risk_factor_count AS INTEGER) AS risk_factor_count, {"
+    + ", ".join(f"'{x}': f.{x}" for x in FACTORS) + "} AS risk_profile, "
+    + ", ".join(f"s.{x}" for x in SCORES) + ", s.total_risk_score, " + ", ".join(f"s.{c}" for c in CANCERS)
+    + ", s.avg_cancer_probability, s.max_cancer_probability, s.cancer_risk_group, "
+    "s.risk_group AS score_based_risk_group, DATE '2025-06-01' AS dataset_snapshot_date, "
+    "'Prod' AS current_environment\nFROM silver_risk_factors f LEFT JOIN silver_risk_scores s ON f.id = s.id"
+)
+
 URGENT_WITHOUT_DETECTION_SQL = f"""WITH {_RISK}, {RECALL_STATUS_CTE}, {_LATEST_DETAILS}, {SILVER_DETECTIONS_CTE}
 SELECT r.patient_id, r.max_cancer_probability, r.total_risk_score, {_suburb('l.address')} AS suburb, l.mobile AS mobile_phone
 FROM recall_status_by_patient r LEFT JOIN latest_patient_details l ON r.patient_id = l.patient_id
@@ -520,6 +557,10 @@ REFERENCE_SQL = {
     "patient_summary": PATIENT_SUMMARY_SQL,
     "load_mode_dispatch": LOAD_MODE_DISPATCH_SQL,
     "urgent_without_detection": URGENT_WITHOUT_DETECTION_SQL,
+    "silver_risk_factors": SILVER_RISK_FACTORS_SQL,
+    "gold_detection_metrics": GOLD_DETECTION_METRICS_SQL,
+    "gold_patient_profile": GOLD_PATIENT_PROFILE_SQL,
+    "gold_risk_profile": GOLD_RISK_PROFILE_SQL,
     "detection_rate_by_likelihood_tier": DETECTION_RATE_BY_LIKELIHOOD_TIER_SQL,
 }
 

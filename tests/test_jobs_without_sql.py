@@ -214,3 +214,10 @@ def test_components_of_a_long_chain_settle_quickly(spark):
     got = {r.id: r.component for r in connected_components(spark, links, nodes, max_rounds=40).collect()}
     assert all(got[i] == 0 for i in range(n))
     assert got[5000] == got[5001] == 5000 and got[7000] == 7000
+
+
+def test_bronze_preview_is_a_sub_multiset(spark, tables):
+    preview = Counter(tuple(r) for r in batch.bronze_preview(spark, tables).collect())
+    full = Counter(tuple(r) for r in batch.bronze_details(spark, tables).collect())
+    assert sum(preview.values()) == min(10, sum(full.values()))
+    assert not preview - full
