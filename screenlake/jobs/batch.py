@@ -370,26 +370,7 @@ def detection_propensity_model(spark: SparkSession, tables_dir: str) -> DataFram
     store = _store(spark, "propensity")
     stored = store.write(examples, "gold", "propensity_examples")
     training, _ = propensity.holdout(stored)
-    model = propensity.fit_propensity(training)
-    model.write().overwrite().save(store.path("gold", "propensity_model"))
+    model_path = store.path("gold", "propensity_model")
+    propensity.fit_propensity(training).write().overwrite().save(model_path)
+    model = propensity.load_propensity(model_path)
     return store.write(propensity.score_patients(model, stored), "gold", "detection_propensity")
-
-
-# ----------------------------------------------------------------- loads
-
-
-def load_mode_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The load mode (full or incremental) chosen for each requested run."""
-    return loads.load_mode_dispatch(read_table(spark, tables_dir, "load_requests"))
-
-
-def silver_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store bronze from every landed row, then rebuild silver and gold from it: 12 dataset counts."""
-    store = _store(spark, "refresh")
-    in_parallel([
-        lambda feed=feed: store.write_bronze_full(
-            bronze.to_bronze(read_feed_table(spark, tables_dir, feed), feed), feed.name
-        )
-        for feed in FEEDS.values()
-    ])
-    return loads.refresh(spark, store)

@@ -72,6 +72,17 @@ def fit_propensity(examples: DataFrame, reg_param: float = 0.01) -> PipelineMode
     return pipeline.fit(examples)
 
 
+def load_propensity(path: str) -> PipelineModel:
+    """A stored propensity model.
+
+    Scoring uses the stored model rather than the one just fitted: a fitted
+    model keeps its training summary, which refers back to the session and
+    cannot be shipped to executors once the session has recorded observed
+    metrics.
+    """
+    return PipelineModel.load(path)
+
+
 def score_patients(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """detection_score in [0, 1] for every example."""
     scored = model.transform(examples)
