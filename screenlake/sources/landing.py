@@ -8,8 +8,9 @@ Every file is read with the feed's declared all-text schema and
 declared names (case-insensitively, in order) and fails the read of a file
 whose columns are renamed or reordered instead of silently swapping values.
 
-An unquoted empty field reads as NULL and a quoted empty field (``""``) as
-the empty string, so both survive a round trip.  The landing metadata of
+Quoting follows RFC 4180: a field with a comma or quote is quoted and a quote
+inside it is doubled.  An unquoted empty field reads as NULL and a quoted
+empty field (``""``) as the empty string, so both survive a round trip.  The landing metadata of
 every row comes from the file itself: ``landing_file`` is the file name and
 ``arrived_at`` its modification time, the moment it landed, as UTC wall-clock
 time (independent of the session time zone).
@@ -55,6 +56,7 @@ def _csv_options(reader, feed: Feed):
         .option("header", True)
         .option("enforceSchema", False)
         .option("nullValue", PARSER_NULL_MARK)
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
     )
 
