@@ -1,18 +1,17 @@
-"""Connected components of ids that share a linking key.
-
-The graph is bipartite: ids on one side, linking keys (a phone number, a
-name and birth date) on the other.  No id-to-id pair is ever emitted, so a
-key shared by a huge number of ids costs one row per member rather than a
-quadratic number of edges.
-
-Labels are propagated by alternating two grouped minimums until nothing
-changes: each key takes the smallest label of its members, then each id
-takes the smallest label of its keys.  Each round then jumps every label
-to its own label's label, so a long chain of links collapses in a number
-of rounds logarithmic in its length instead of one hop per round.  Every
-round is a few partial aggregates and joins, and the label table is
-checkpointed each round so the lineage stays short and a lost executor only
-repeats one round.
+"""Connected components of ids, from direct links or from shared linking keys.
+
+Ids that share a key are first tied to the smallest id that has the key: one
+edge per member, never a pair of members.  Edges are then rewired in two
+alternating steps until every id points straight at the smallest id of its
+component: each id ties its larger neighbours to its smallest one, then each
+id ties its smaller neighbours to the smallest of them.  The number of rounds
+grows with the logarithm of the longest chain, whatever the order of the ids,
+and the number of edges never grows.
+
+Each round only takes grouped minimums, which combine before the shuffle, and
+joins that adaptive execution may split, so an id with very many neighbours
+does not load one task.  Rounds are checkpointed: the lineage stays short and
+a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -23,43 +22,42 @@ from pyspark.sql import functions as F
 from screenlake.sources.store import ensure_checkpoint_dir
 
 
-def connected_components(
-    spark: SparkSession, memberships: DataFrame, nodes: DataFrame, max_rounds: int = 200
-) -> DataFrame:
+def _tie_larger(edges: DataFrame) -> DataFrame:
+    """Tie each id's larger neighbours to the smallest of the id and its neighbours."""
+    both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("id", "near")
+    smallest = both.groupBy("id").agg(F.min("near").alias("least")).select("id", F.least("id", "least").alias("least"))
+    return both.where("near > id").join(smallest, "id").select(F.col("near").alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _tie_smaller(edges: DataFrame) -> DataFrame:
+    """Tie each id and its smaller neighbours to the smallest of those."""
+    smallest = edges.groupBy("high").agg(F.min("low").alias("least"))
+    moved = edges.join(smallest, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return moved.union(smallest.select("high", F.col("least").alias("low"))).distinct()
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``id, component`` for every id in ``edges`` (two columns of ids); a component is named by its smallest id."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    a, b = (F.col(f"`{c}`") for c in edges.columns)
+    edges = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
+    state = lambda: edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+    before = None
+    while (now := state()) != before:
+        before = now
+        edges = _tie_smaller(_tie_larger(edges)).checkpoint()
+    roots = edges.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct()
+    return edges.select(F.col("high").alias("id"), F.col("low").alias("component")).union(roots)
+
+
+def connected_components(spark: SparkSession, memberships: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component label (the smallest id) of every node.
 
     ``memberships`` has columns ``id`` and ``link`` (any type, NULL-free);
     ``nodes`` has column ``id`` and lists every node, linked or not.
     Returns ``id, component``.
     """
-    ensure_checkpoint_dir(spark)
-    links = memberships.select("id", "link").distinct().checkpoint()
-    labels = nodes.select("id").distinct().select("id", F.col("id").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        link_min = (
-            links.join(labels, "id").groupBy("link").agg(F.min("component").alias("link_component"))
-        )
-        offered = (
-            links.join(link_min, "link").groupBy("id").agg(F.min("link_component").alias("offered"))
-        )
-        hooked = labels.join(offered, "id", "left").select(
-            "id",
-            F.col("component").alias("_before"),
-            F.least(F.col("component"), F.coalesce(F.col("offered"), F.col("component"))).alias("component"),
-        )
-        parents = hooked.select(F.col("id").alias("_pid"), F.col("component").alias("_parent"))
-        updated = (
-            hooked.join(parents, F.col("component") == F.col("_pid"), "left")
-            .select(
-                "id",
-                F.least(F.col("component"), F.coalesce(F.col("_parent"), F.col("component"))).alias("component"),
-                "_before",
-            )
-            .select("id", "component", (F.col("component") < F.col("_before")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+    smallest = memberships.groupBy("link").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
+    shared = smallest.where("least < greatest").select("link", "least")
+    labels = component_labels(memberships.join(shared, "link").select("id", "least"))
+    return nodes.select("id").distinct().join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
