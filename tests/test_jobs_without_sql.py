@@ -211,7 +211,7 @@ def test_components_of_a_long_chain_settle_quickly(spark):
         "id int, link string",
     )
     nodes = spark.createDataFrame([(i,) for i in range(n)] + [(5000,), (5001,), (7000,)], "id int")
-    got = {r.id: r.component for r in connected_components(spark, links, nodes, max_rounds=40).collect()}
+    got = {r.id: r.component for r in connected_components(spark, links, nodes).collect()}
     assert all(got[i] == 0 for i in range(n))
     assert got[5000] == got[5001] == 5000 and got[7000] == 7000
 
