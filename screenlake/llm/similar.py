@@ -47,6 +47,8 @@ SMALL_SET = 40
 CLASS_SHINGLES = 4
 _ROWS = 4096
 _FREQUENCY = np.uint64(52)
+#: 64-bit words of the parity bitmap of a set's shared shingles.
+_BITMAP = [f"bits{i}" for i in range(8)]
 
 
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -199,7 +201,8 @@ def index_keys(n: int, shared: np.ndarray, percent: int) -> list[tuple[int, int]
 
 
 def _index(sets: DataFrame, percent: int) -> DataFrame:
-    """``key, set_id, n, place, unique`` for every index entry."""
+    """``key, set_id, n, place, unique`` and a parity bitmap of the shared shingles for every index entry."""
+    columns = {"key": "long", "set_id": "long", "n": "int", "place": "int", "unique": "int"} | dict.fromkeys(_BITMAP, "long")
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,14 +210,18 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
                 part = batch.slice(low, 500)
                 rows = []
                 for set_id, n, shared in zip(*(part.column(c).to_pylist() for c in ("set_id", "n", "shared")), strict=True):
-                    unique = n - len(shared) // 8
-                    rows += [(key, set_id, n, place, unique) for key, place in dict(reversed(index_keys(n, np.frombuffer(shared, np.uint64), percent))).items()]
+                    values = np.frombuffer(shared, np.uint64)
+                    odd = np.bincount((values & np.uint64(64 * len(_BITMAP) - 1)).astype(np.int64), minlength=64 * len(_BITMAP)) & 1
+                    bitmap = np.packbits(odd.astype(bool)).view(np.int64).tolist()
+                    keys = dict(reversed(index_keys(n, values, percent)))
+                    rows += [(key, set_id, n, place, n - len(values), *bitmap) for key, place in keys.items()]
                 if rows:
-                    key, set_id, n, place, unique = zip(*rows, strict=True)
+                    key, set_id, n, place, unique, *bitmap = zip(*rows, strict=True)
                     key = np.array([k & (1 << 64) - 1 for k in key], np.uint64).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(set_id, pa.int64()), *(pa.array(c, pa.int32()) for c in (n, place, unique))], ["key", "set_id", "n", "place", "unique"])
+                    longs = [pa.array(c, pa.int64()) for c in (key, set_id, *bitmap)]
+                    yield pa.RecordBatch.from_arrays([*longs[:2], *(pa.array(c, pa.int32()) for c in (n, place, unique)), *longs[2:]], list(columns))
 
-    return sets.mapInArrow(entries, "key long, set_id long, n int, place int, unique int")
+    return sets.mapInArrow(entries, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
@@ -246,11 +253,17 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_match(x: str, y: str, percent: int) -> Column:
-    """Whether sizes and places of two entries with one key still allow enough common shingles."""
+    """Whether two entries with one key may still have enough common shingles.
+
+    Sizes and places bound the common shingles from above.  Every shingle that
+    only one set has flips at most one bit of the bitmaps' difference, so the
+    set bits bound the different ones from below.
+    """
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
     most = lambda s: F.col(f"{s}.n") - F.greatest(F.col(f"{s}.place"), F.col(f"{s}.unique"))
     needed = F.ceil((n + m) * percent / (100 + percent) - 1e-9)
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (F.least(most(x), most(y)) >= needed)
+    different = sum((F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in _BITMAP), F.col(f"{x}.unique") + F.col(f"{y}.unique"))
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (F.least(most(x), most(y)) >= needed) & (different <= n + m - 2 * needed)
 
 
 def similar_links(documents: DataFrame, size: int, percent: int, shingles: int) -> DataFrame:
