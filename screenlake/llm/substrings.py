@@ -36,6 +36,8 @@ GROUP_SUFFIXES = 3_000_000
 #: Prefix lengths, in words, tried one after another; the last is the whole window.
 PREFIX_WORDS = (1, 2, 4, WINDOW_WORDS)
 PREFIX_BINS = 1 << 14
+#: Groups of suffixes for which there is one block of documents.
+BLOCK_GROUPS = 2
 _HASH_BYTES = 7
 
 
@@ -107,12 +109,14 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(documents: DataFrame, groups: np.ndarray) -> DataFrame:
-    """For each document and group, which of its windows also start in a document with a smaller id.
+    """``doc_id, version, marks``: the windows of each document that also start in one with a smaller id.
 
-    ``documents`` has ``doc_id, version, text``; windows are numbered within the
-    document and group in text order.
+    ``documents`` has ``doc_id, version, text``.  A mark has the window's group
+    in its high half and its number within document and group in its low half.
+    Marks travel in packed blocks of documents.
     """
     shared = documents.sparkSession.sparkContext.broadcast(groups)
+    blocks = 1 + int(groups.max()) // BLOCK_GROUPS
 
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -167,16 +171,33 @@ def repeated_windows(documents: DataFrame, groups: np.ndarray) -> DataFrame:
             found[order] = own[order] > np.repeat(np.minimum.reduceat(own[order], starts), np.diff(starts, append=len(order)))
         repeated[sent] = found
         hits = np.flatnonzero(repeated)
-        number = (hits - (np.cumsum(counts) - counts)[owner[hits]]).astype(np.int32)
+        number = hits - (np.cumsum(counts) - counts)[owner[hits]]
+        marks = rows.column("group")[0].as_py() << 32 | number
         per = np.bincount(owner[hits], minlength=len(ids))
-        full = np.flatnonzero(per)
-        ends = np.concatenate([[0], np.cumsum(per[full])]).astype(np.int32)
-        numbers = pa.ListArray.from_arrays(pa.array(ends), pa.array(number))
-        group = pa.array(np.full(len(full), rows.column("group")[0].as_py(), np.int32))
-        return pa.table({"doc_id": pa.array(ids[full]), "version": pa.array(versions[full]), "group": group, "numbers": numbers})
+        block = mix(ids.astype(np.uint64)) % np.uint64(blocks)
+        packed = []
+        for k in range(blocks):
+            some = (per > 0) & (block == k)
+            if some.any():
+                packed.append((k, ids[some].tobytes(), versions[some].tobytes(), per[some].astype(np.int32).tobytes(), marks[some[owner[hits]]].astype(np.int64).tobytes()))
+        columns = list(zip(*packed, strict=True)) or [[]] * 5
+        return pa.table([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["block", "ids", "versions", "counts", "marks"])
+
+    def unpack(rows: pa.Table) -> pa.Table:
+        read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in rows.column(name).to_pylist()])
+        ids, versions, counts, marks = read("ids", np.int64), read("versions", np.int32), read("counts", np.int32), read("marks", np.int64)
+        order = np.lexsort((versions, ids))
+        starts = _runs(ids[order], versions[order])
+        document = np.empty(len(ids), np.int64)
+        document[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+        document = np.repeat(document, counts)
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(document, minlength=len(starts)))]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(marks[np.argsort(document, kind="stable")]))
+        return pa.table({"doc_id": pa.array(ids[order[starts]]), "version": pa.array(versions[order[starts]]), "marks": lists})
 
     shipped = documents.mapInArrow(ship, "group int, ids binary, versions binary, counts binary, sent binary, prints binary")
-    return shipped.groupBy("group").applyInArrow(match, "doc_id long, version int, group int, numbers array<int>")
+    packed = shipped.groupBy("group").applyInArrow(match, "block int, ids binary, versions binary, counts binary, marks binary")
+    return packed.groupBy("block").applyInArrow(unpack, "doc_id long, version int, marks array<long>")
 
 
 def remove_repeats(documents: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
@@ -188,8 +209,7 @@ def remove_repeats(documents: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -
     shared = documents.sparkSession.sparkContext.broadcast(groups)
     version = F.hash("text")
     known = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"), "text")
-    marks = repeated_windows(known, groups).groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
-    marks = marks.agg(F.collect_list(F.struct("group", "numbers")).alias("_marks"))
+    marks = repeated_windows(known, groups).toDF("_id", "_version", "_marks")
 
     @F.arrow_udf("struct<n_words long, n_removed long, kept_text string>")
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -213,10 +233,9 @@ def _without(batch: pa.RecordBatch, hasher: WordHasher, groups: np.ndarray) -> p
         many = int(groups.max()) + 1
         key = words.document[first] * many + _grouped(bins, groups)
         order = np.argsort(key, kind="stable")
-        lengths = marks.value_lengths().fill_null(0).to_numpy()
-        wanted = np.repeat(np.arange(len(lengths)), lengths) * many + entries.field("group").to_numpy()
-        numbers = entries.field("numbers")
-        at = np.repeat(np.searchsorted(key[order], wanted), numbers.value_lengths().to_numpy()) + numbers.flatten().to_numpy()
+        entries = entries.to_numpy()
+        wanted = np.repeat(np.arange(len(marks)), marks.value_lengths().fill_null(0).to_numpy()) * many + (entries >> 32)
+        at = np.searchsorted(key[order], wanted) + (entries & 0xFFFFFFFF)
         hits = first[order[at]]
         np.add.at(gone, hits, 1)
         np.add.at(gone, hits + WINDOW_WORDS, -1)
