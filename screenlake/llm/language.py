@@ -39,7 +39,7 @@ ROUNDS = 3
 LONGEST_PART = 32
 LONGEST_PIECE = 12
 _BATCH = 8192
-_REMEMBERED = 400_000
+_REMEMBERED = 800_000
 _LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_PART}}}")
 
 
@@ -80,7 +80,12 @@ class PieceModel:
         return finder
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "_finder"}
+        return {k: v for k, v in self.__dict__.items() if k not in ("_finder", "scorer")}
+
+    @cached_property
+    def scorer(self) -> _Scorer:
+        """Keeps its words for later tasks of the same Python process."""
+        return _Scorer(self)
 
     def lattice(self, words: list[str]) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
         """All segmentations as steps ``(end, length, words, pieces)``, ordered by end.
@@ -249,7 +254,7 @@ def predict(texts: DataFrame, model: PieceModel) -> DataFrame:
     @F.arrow_udf("struct<lang_pred string, score double>")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        scorer, names = _Scorer(model), np.array([*model.languages, UNDETERMINED], object)
+        scorer, names = model.scorer, np.array([*model.languages, UNDETERMINED], object)
         for column in columns:
             labels, certain = [pa.array([], pa.string())], [pa.array([], pa.float64())]
             for batch in slices([pa.RecordBatch.from_arrays([column], ["text"])]):

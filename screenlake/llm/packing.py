@@ -17,7 +17,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from screenlake.llm.stored import stored
 from screenlake.llm.words import slices
@@ -35,7 +38,7 @@ END_TOKEN = 2
 #: Pieces of one length that are ranked in one group.
 RANKED_ROWS = 100_000
 _FIT_ROUNDS = 400
-_REMEMBERED = 400_000
+_REMEMBERED = 1_000_000
 _CHUNKS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 _RARE_SPACES = re.compile(r"[\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
@@ -44,20 +47,27 @@ class ChunkTokenizer:
     """Token ids of texts as little-endian 32-bit integers.
 
     The vocabulary never joins a space to the word before it, so a text can be
-    cut there and the ids of chunks seen before can be reused.  Texts with white
-    space other than blanks, tabs and line ends are tokenised in one go.
+    cut there and the ids of chunks seen before can be reused, also by later
+    tasks of the same Python process.  Texts with white space other than blanks,
+    tabs and line ends are tokenised in one go.
     """
 
     def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
+        self.definition = definition
+        self.known: dict[str, bytes] = {}
+
+    def __getstate__(self) -> dict:
+        return {"definition": self.definition, "known": {}}
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         chunks = [[t] if _RARE_SPACES.search(t) else _CHUNKS.findall(t) for t in texts]
@@ -76,12 +86,12 @@ class ChunkTokenizer:
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN) -> DataFrame:
     """Cut each document's ids into pieces of at most ``capacity``; only the first piece may be shorter."""
     with open(tokenizer, encoding="utf-8") as file:
-        shared = documents.sparkSession.sparkContext.broadcast(file.read())
+        shared = documents.sparkSession.sparkContext.broadcast(ChunkTokenizer(file.read()))
     end = np.array([end_token], "<u4").tobytes()
     schema = T.StructType([documents.schema["doc_id"], *(T.StructField(n, t) for n, t in (("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType()), ("ids_crc32", T.LongType())))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkTokenizer(shared.value)
+        encoder = shared.value
         for batch in slices(batches):
             rows = []
             for k, ids in enumerate(encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
