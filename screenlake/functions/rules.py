@@ -235,15 +235,15 @@ def percent(numerator: ColumnOrName, denominator: ColumnOrName, digits: int = 2)
     return F.round(F.try_divide(_c(numerator) * F.lit(100.0), _c(denominator)), digits)
 
 
-def exact_mean(total: ColumnOrName, count: ColumnOrName, digits: int = 2) -> Column:
-    """Rounded mean from a DECIMAL sum and a count.
+def exact_mean(total: ColumnOrName, count: ColumnOrName, large: ColumnOrName, digits: int = 2) -> Column:
+    """Mean from a DECIMAL sum, a sum of values too large for it, and a count; rounded once, half up.
 
     Summing as DECIMAL keeps the mean independent of row order and
     partitioning, so a value that sits exactly on a rounding tie always
     rounds the same way.
     """
-    mean = F.try_divide(_c(total), _c(count)).cast("double")
-    return F.round(mean, digits)
+    whole = F.coalesce(_c(total).cast("double"), F.lit(0.0)) + F.coalesce(_c(large), F.lit(0.0))
+    return F.round(F.try_divide(whole, _c(count)), digits)
 
 
 def as_decimal(value: ColumnOrName) -> Column:

@@ -44,6 +44,8 @@ PROFILE_DEMOGRAPHIC_COLUMNS = [
 
 # Decimal type used for order-independent sums of likelihood values.
 SUM_DECIMAL = "decimal(28,10)"
+# Values from here on do not fit that type and are summed as doubles.
+LARGE_VALUE = 1e9
 
 
 def _stamp(as_of: dt.date | None, env: str) -> list:
@@ -166,7 +168,9 @@ def gold_risk_vs_detection(factors: DataFrame, detections: DataFrame) -> DataFra
     but each side is first reduced to one row per patient: a patient with a
     factor rows and b detections contributes a x b joined rows.
     """
-    prob = as_decimal(to_num("cancer_probability")).cast(SUM_DECIMAL)
+    value = to_num("cancer_probability")
+    usual = F.abs(value) < LARGE_VALUE
+    prob, large = F.when(usual, as_decimal(value).cast(SUM_DECIMAL)), F.when(~usual, value)
     per_factor = (
         factors.where(F.col("id").isNotNull())
         .groupBy("id", "risk_factor_count")
@@ -178,20 +182,23 @@ def gold_risk_vs_detection(factors: DataFrame, detections: DataFrame) -> DataFra
         .agg(
             F.count(F.lit(1)).alias("detection_rows"),
             F.sum(prob).alias("prob_sum"),
-            F.count(prob).alias("prob_count"),
+            F.sum(large).alias("large_sum"),
+            F.count(value).alias("prob_count"),
         )
     )
     joined = per_factor.join(per_patient, F.col("id") == F.col("patient_id"), "inner")
     summary = joined.groupBy(
         F.coalesce(F.col("risk_factor_count"), F.lit(0)).alias("risk_factor_count")
     ).agg(
-        F.sum(F.col("factor_rows") * F.col("prob_sum")).alias("prob_sum"),
+        # These types give a product that keeps all ten decimals.
+        F.sum(F.col("factor_rows").cast("decimal(9,0)") * F.col("prob_sum").cast(SUM_DECIMAL)).alias("prob_sum"),
+        F.sum(F.col("factor_rows") * F.col("large_sum")).alias("large_sum"),
         F.sum(F.col("factor_rows") * F.col("prob_count")).alias("prob_count"),
         F.sum(F.col("factor_rows") * F.col("detection_rows")).alias("patient_count"),
     )
     return summary.select(
         F.col("risk_factor_count").cast("int").alias("risk_factor_count"),
-        exact_mean("prob_sum", "prob_count").alias("avg_detection_probability"),
+        exact_mean("prob_sum", "prob_count", "large_sum").alias("avg_detection_probability"),
         F.col("patient_count").cast("long").alias("patient_count"),
     ).orderBy("risk_factor_count")
 

@@ -110,11 +110,14 @@ def run_load(
 
 
 def load_bronze_full(spark: SparkSession, landing_dir: str, store: LakeStore) -> dict[str, tuple[int, int]]:
-    """Start a new epoch and replace every bronze table with its full-load file.
+    """Fill a new epoch's bronze tables from the full-load files, then make that epoch current.
+
+    The new epoch has no silver and gold tables yet, so none of the old ones
+    outlives the load, and a load that dies leaves the previous tables as they were.
 
     Returns (files, rows) loaded per feed.
     """
-    epoch = store.start_epoch()
+    epoch = store.open_epoch()
 
     def load(feed: Feed) -> tuple[int, int]:
         rows = read_landed(spark, full_load_glob(landing_dir, feed), feed)
@@ -124,7 +127,9 @@ def load_bronze_full(spark: SparkSession, landing_dir: str, store: LakeStore) ->
         _write_batch_stats(store, epoch, feed.name, FULL_LOAD_BATCH, "full", *result)
         return result
 
-    return dict(zip(FEEDS, in_parallel([lambda f=f: load(f) for f in FEEDS.values()])))
+    loaded = dict(zip(FEEDS, in_parallel([lambda f=f: load(f) for f in FEEDS.values()])))
+    store.make_current()
+    return loaded
 
 
 def _write_batch_stats(store: LakeStore, epoch: str, feed: str, batch_id: int, run: str, files: int, rows: int):

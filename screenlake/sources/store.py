@@ -2,21 +2,23 @@
 
 Layout under ``root``::
 
-    bronze/<feed>/_batch=<n>/      bronze rows; -1 is the full load, n >= 0 a stream batch
-    silver/<dataset>/              silver tables, rewritten in full on every refresh
-    gold/<dataset>/                gold tables
-    _state/epoch/                  id of the current full load (one row)
+    bronze/<epoch>/<feed>/_batch=<n>/    bronze rows; -1 is the full load, n >= 0 a stream batch
+    silver/<epoch>/<dataset>/            silver tables, rewritten in full on every refresh
+    gold/<epoch>/<dataset>/              gold tables
+    _state/epoch/                        ids of the full loads, the newest is current
     _state/checkpoints/<epoch>/<feed>/   stream resume points of that full load
 
-A full load starts a new epoch, so earlier resume points are left behind
-unused instead of being deleted, and batch ids restart with fresh
-checkpoints.  Every stream batch overwrites its own ``_batch`` folder, which
+A full load starts a new epoch with empty layers and becomes current when its
+bronze tables are complete.  If it dies before that, the previous epoch goes on
+unchanged.  Tables and resume points of earlier epochs are left behind unused
+instead of being deleted.  Before the first load the epoch part is absent.  Every stream batch overwrites its own ``_batch`` folder, which
 makes a replayed batch idempotent.
 """
 
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +63,13 @@ class LakeStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._epoch: str | None = None
 
     def path(self, layer: str, name: str) -> str:
         if layer not in LAYERS and not layer.startswith("_"):
             raise ValueError(f"unknown layer {layer!r}")
-        return f"{self.root}/{layer}/{name}"
+        epoch = self.current_epoch() if layer in LAYERS else None
+        return f"{self.root}/{layer}/{epoch}/{name}" if epoch else f"{self.root}/{layer}/{name}"
 
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace a stored table with ``df`` and return the stored table, read back."""
@@ -108,6 +112,7 @@ class LakeStore:
         (
             df.withColumn(BATCH_COLUMN, F.lit(FULL_LOAD_BATCH))
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .partitionBy(BATCH_COLUMN)
             .parquet(self.bronze_path(feed))
         )
@@ -125,16 +130,24 @@ class LakeStore:
     # Resume state: one epoch per full load.
 
     def current_epoch(self) -> str | None:
-        if not self.exists("_state", "epoch"):
-            return None
-        rows = self.read("_state", "epoch").select("epoch").limit(1).collect()
-        return rows[0]["epoch"] if rows else None
+        if self._epoch is None and self.exists("_state", "epoch"):
+            newest = self.read("_state", "epoch").agg(F.max(F.struct("started", "epoch"))).first()[0]
+            self._epoch = newest.epoch if newest else None
+        return self._epoch
+
+    def open_epoch(self) -> str:
+        """Start an epoch that only this store object writes to until it is made current."""
+        self._epoch = uuid.uuid4().hex
+        return self._epoch
+
+    def make_current(self) -> None:
+        """Switch every later reader to this store's epoch; one appended file decides."""
+        row = self.spark.createDataFrame([(time.time_ns(), self._epoch)], "started long, epoch string")
+        row.coalesce(1).write.mode("append").parquet(self.path("_state", "epoch"))
 
     def start_epoch(self) -> str:
-        epoch = uuid.uuid4().hex
-        self.spark.createDataFrame([(epoch,)], "epoch string").write.mode("overwrite").parquet(
-            self.path("_state", "epoch")
-        )
+        epoch = self.open_epoch()
+        self.make_current()
         return epoch
 
     def checkpoint_path(self, epoch: str, name: str) -> str:
