@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from screenlake.llm.words import PUNCTUATION, WordHasher, slices, split_words
 
 WORD_FEATURES = 1 << 17
-#: Words that occur in fewer labelled documents are not learned.
-FEWEST_DOCUMENTS = 4
+#: Standard errors by which a word's share of labels must differ from the rest for the word to be learned.
+TELLING = 4.0
 FOLDS = 3
 #: Labelled documents that the chain is fitted on, on average.
-LABELLED_DOCUMENTS = 10_000
+LABELLED_DOCUMENTS = 20_000
 _STEPS = 150
 _RATE = 0.1
 _SPARSITY = 3e-5
@@ -57,8 +57,14 @@ class LinearModel:
 
 
 def fit_linear(row: np.ndarray, feature: np.ndarray, earlier: np.ndarray, label: np.ndarray) -> LinearModel:
-    """Logistic regression by adaptive gradient steps, with small word weights drawn to zero."""
-    known = np.bincount(feature, minlength=WORD_FEATURES) >= FEWEST_DOCUMENTS
+    """Logistic regression by adaptive gradient steps on the words that tell the labels apart.
+
+    Most words are rare and would only fit the noise of the sample.
+    """
+    mean = label.mean() if len(label) else 0.0
+    seen = np.bincount(feature, minlength=WORD_FEATURES)
+    surplus = np.bincount(feature, label[row], WORD_FEATURES) - seen * mean
+    known = np.abs(surplus) >= TELLING * np.sqrt(np.maximum(seen, 1) * max(mean * (1 - mean), 1e-9))
     row, feature = row[known[feature]], feature[known[feature]]
     width = earlier.shape[1]
     weights = np.zeros(WORD_FEATURES + width + 1)
