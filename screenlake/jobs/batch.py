@@ -385,7 +385,10 @@ def load_mode_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store bronze from every landed row, then rebuild silver and gold from it: 12 dataset counts."""
+    """Store bronze from every landed row, then rebuild silver and gold from it: 12 dataset counts.
+
+    The stored tables are registered under ``refreshed_silver`` and ``refreshed_gold``, tagged with their layer.
+    """
     store = _store(spark, "refresh")
     in_parallel([
         lambda feed=feed: store.write_bronze_full(
@@ -393,4 +396,4 @@ def silver_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         for feed in FEEDS.values()
     ])
-    return loads.refresh(spark, store)
+    return loads.refresh(spark, store, catalog="refreshed")

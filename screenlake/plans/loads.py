@@ -26,7 +26,15 @@ from screenlake.functions.rules import DEFAULT_AS_OF
 from screenlake.plans import gold, silver
 from screenlake.plans.bronze import BRONZE_BUILDERS, to_bronze
 from screenlake.sources.feeds import ARRIVED_AT, FEEDS, LANDING_FILE, Feed
-from screenlake.sources.landing import full_load_glob, increment_glob, read_landed, stream_landed
+from screenlake.sources.landing import (
+    feed_dir,
+    full_load_glob,
+    increment_glob,
+    read_landed,
+    read_landed_records,
+    record_fields,
+    stream_landed,
+)
 from screenlake.sources.store import BATCH_COLUMN, FULL_LOAD_BATCH, LakeStore
 
 def lineage() -> list[Column]:
@@ -149,16 +157,6 @@ def batch_stats(store: LakeStore, epoch: str | None = None) -> DataFrame:
     )
 
 
-def epoch_totals(store: LakeStore) -> dict[str, int]:
-    """Bronze rows per feed in the current epoch, summed from the batch statistics."""
-    totals = {feed: 0 for feed in FEEDS}
-    if store.current_epoch() is None:
-        return totals
-    for r in batch_stats(store).groupBy("feed").agg(F.sum("rows").alias("rows")).collect():
-        totals[r["feed"]] = int(r["rows"])
-    return totals
-
-
 def with_load_counts(bronze: DataFrame):
     """Attach an observation counting rows and landed files while ``bronze`` is written.
 
@@ -333,6 +331,30 @@ def incremental_load(
     return _with_bronze_counts(spark, store, refresh(spark, store, as_of, catalog), catalog)
 
 
+def load_records(spark: SparkSession, landing_dir: str, root: str, feed: Feed) -> DataFrame:
+    """Load landed files record by record: sound ones into bronze, malformed ones whole into quarantine.
+
+    A record is malformed when it has more or fewer fields than the feed
+    declares.  Returns ``landing_file, quarantined, fields`` of every record,
+    read back from both tables; an empty field is NULL.
+    """
+    store = LakeStore(spark, root)
+    landed = read_landed_records(spark, f"{feed_dir(landing_dir, feed)}/*", feed)
+    records = store.write(landed, "bronze", f"landed_{feed.name}")  # parsed once for both tables
+    sound = records.where(F.col("malformed").isNull()).drop("malformed")
+    malformed = records.where(F.col("malformed").isNotNull())
+    store.write_bronze_full(to_bronze(sound, feed, lineage()), feed.name)
+    quarantine = store.write(
+        malformed.select(LANDING_FILE, ARRIVED_AT, record_fields("malformed").alias("fields")),
+        "bronze", f"malformed_{feed.name}",
+    )
+    bronze = spark.read.parquet(store.bronze_path(feed.name))
+    values = [F.nullif(F.col(c).cast("string"), F.lit("")) for c in store.read_bronze(feed.name).columns]
+    return bronze.select(
+        F.col("_landing_file").alias(LANDING_FILE), F.lit(False).alias("quarantined"), F.array(*values).alias("fields")
+    ).union(quarantine.select(LANDING_FILE, F.lit(True), "fields"))
+
+
 def silver_gold_refresh(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The scheduled refresh after ingestion: 12 silver and gold dataset counts."""
     return refresh(spark, LakeStore(spark, root), as_of)

@@ -35,15 +35,6 @@ def _factor_ids(factors: DataFrame) -> DataFrame:
     return factors.where(F.col("id").isNotNull()).select(F.col("id").alias("patient_id")).distinct()
 
 
-def _null_id_marker(factors: DataFrame, **columns) -> DataFrame:
-    """At most one row standing for the profile rows whose patient id is NULL."""
-    return (
-        factors.where(F.col("id").isNull())
-        .select(F.lit(None).cast("int").alias("patient_id"), *[F.lit(v).alias(k) for k, v in columns.items()])
-        .limit(1)
-    )
-
-
 def recall_status_by_patient(
     factors: DataFrame,
     scores: DataFrame,
@@ -75,19 +66,21 @@ def recall_status_by_patient(
 
 
 def _patient_groups(factors: DataFrame, scores: DataFrame, group_cols: dict, unmatched: dict) -> DataFrame:
-    """Distinct (patient, group) pairs of the profile, from each side reduced per patient."""
-    ids = _factor_ids(factors)
+    """Distinct (patient, group) pairs of the profile, from each side reduced per patient.
+
+    A NULL id matches no score, so its profile rows get the ``unmatched`` groups too.
+    """
+    ids = factors.select(F.col("id").alias("patient_id")).distinct()
     pairs = (
         scores.where(F.col("id").isNotNull())
         .select(F.col("id").alias("_sid"), *[expr.alias(name) for name, expr in group_cols.items()])
         .distinct()
     )
-    matched = ids.join(pairs, F.col("patient_id") == F.col("_sid"), "inner").drop("_sid")
-    scored_ids = pairs.select("_sid").distinct()
-    without = ids.join(scored_ids, F.col("patient_id") == F.col("_sid"), "left_anti").select(
-        "patient_id", *[F.lit(v).alias(k) for k, v in unmatched.items()]
+    joined = ids.join(pairs, F.col("patient_id") == F.col("_sid"), "left")
+    return joined.select(
+        "patient_id",
+        *[F.when(F.col("_sid").isNull(), F.lit(v)).otherwise(F.col(k)).alias(k) for k, v in unmatched.items()],
     )
-    return matched.unionByName(without).unionByName(_null_id_marker(factors, **unmatched))
 
 
 def recall_counts(

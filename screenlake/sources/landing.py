@@ -18,8 +18,9 @@ time (independent of the session time zone).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from screenlake.functions.rules import utc_wall_clock
 from screenlake.sources.feeds import ARRIVED_AT, FEEDS, FULL_LOAD_PREFIX, LANDING_FILE, Feed
@@ -28,6 +29,9 @@ from screenlake.sources.feeds import ARRIVED_AT, FEEDS, FULL_LOAD_PREFIX, LANDIN
 # so only truly empty (unquoted) fields become NULL.
 PARSER_NULL_MARK = "\ue000"
 
+# Reader column that receives the text of records with a wrong number of fields.
+MALFORMED = "_malformed"
+
 # Files stay eligible for streaming whatever their age, so a file that lands
 # late is still loaded exactly once.
 MAX_FILE_AGE = "36500d"
@@ -61,12 +65,13 @@ def _csv_options(reader, feed: Feed):
     )
 
 
-def _with_landing_metadata(df: DataFrame, feed: Feed) -> DataFrame:
+def _with_landing_metadata(df: DataFrame, feed: Feed, *more: Column) -> DataFrame:
     """Bronze names for the landed header, plus landing file and arrival time."""
     return df.select(
         *[F.col(f"`{h}`").alias(c) for h, c in zip(feed.header, feed.columns)],
         F.col("_metadata.file_name").alias(LANDING_FILE),
         utc_wall_clock(F.col("_metadata.file_modification_time")).alias(ARRIVED_AT),
+        *more,
     )
 
 
@@ -76,6 +81,32 @@ def read_landed(spark: SparkSession, path: str, feed: Feed | str) -> DataFrame:
     return _with_landing_metadata(_csv_options(spark.read, spec).csv(path), spec)
 
 
+def read_landed_records(spark: SparkSession, path: str, feed: Feed | str) -> DataFrame:
+    """Like :func:`read_landed`, with line breaks inside quotes, and ``malformed`` as a last column.
+
+    ``malformed`` is the whole text of a record with too many or too few
+    fields, and NULL for sound records.  One task reads one file, because only
+    the parser can tell where a record ends.
+    """
+    spec = FEEDS[feed] if isinstance(feed, str) else feed
+    reader = (
+        _csv_options(spark.read, spec)
+        .schema(StructType([*spec.landing_schema.fields, StructField(MALFORMED, StringType())]))
+        .option("columnNameOfCorruptRecord", MALFORMED)
+        .option("multiLine", True)
+    )
+    rows = reader.csv(path)
+    return _with_landing_metadata(rows, spec, F.col(MALFORMED).alias("malformed"))
+
+
+def record_fields(record: Column | str) -> Column:
+    """The fields of one record's text, unquoted; NULL where empty."""
+    text = F.concat(F.lit(","), record)
+    raw = F.regexp_extract_all(text, F.lit(r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'), F.lit(1))
+    bare = lambda x: F.when(x.startswith('"'), F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x)
+    return F.transform(raw, lambda x: F.nullif(bare(x), F.lit("")))
+
+
 def stream_landed(
     spark: SparkSession, path: str, feed: Feed | str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

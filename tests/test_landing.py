@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from screenlake.plans import loads
 from screenlake.sources.feeds import DEMOGRAPHICS, DETECTIONS, FEEDS
 from screenlake.sources.landing import check_landed_headers, read_landed
 
@@ -43,3 +44,20 @@ def test_header_guard_reports_a_swapped_file(spark, tmp_path):
     assert not report[DEMOGRAPHICS.name].accepted
     assert "Marital Status" in report[DEMOGRAPHICS.name].error
     assert all(r.accepted and r.files_checked == 1 for name, r in report.items() if name != DEMOGRAPHICS.name)
+
+
+def test_malformed_records_go_whole_to_quarantine(spark, tmp_path):
+    # Made-up detection records: a line break inside quotes, one field too many, one too few.
+    name = "patient_cancer_detection_20250110_001.csv"
+    _write(str(tmp_path / "landing" / DETECTIONS.name / name), [
+        ",".join(DETECTIONS.header),
+        '17,2024-01-05,"line\nbreak, \\ and ""quote""",I,,0.4',
+        ',2024-01-05,"GP, ""late""\n",I,Lung,0.4,surplus',
+        "19,2024-01-05,,I,Lung",
+    ])
+    records = loads.load_records(spark, str(tmp_path / "landing"), str(tmp_path / "lake"), DETECTIONS).collect()
+    assert sorted((r.landing_file, r.quarantined, r.fields) for r in records if r.fields[0]) == [
+        (name, False, ["17", "2024-01-05", 'line\nbreak, \\ and "quote"', "I", None, "0.4"]),
+        (name, True, ["19", "2024-01-05", None, "I", "Lung"]),
+    ]
+    assert [r.fields for r in records if not r.fields[0]] == [[None, "2024-01-05", 'GP, "late"\n', "I", "Lung", "0.4", "surplus"]]
