@@ -6,8 +6,9 @@ as numbers and scaled by ten on every load path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from screenlake.functions.rules import scale_probability
 from screenlake.sources.feeds import (
@@ -56,6 +57,12 @@ def to_bronze(feed_rows: DataFrame, feed: Feed | str, extra: list | None = None)
     return feed_rows.select(*bronze_columns(feed), *(extra or []))
 
 
+def bronze_schema(spark: SparkSession, feed: Feed | str) -> StructType:
+    """The declared columns and types of a feed's bronze table."""
+    spec = FEEDS[feed] if isinstance(feed, str) else feed
+    return to_bronze(spark.createDataFrame([], spec.bronze_schema), spec).schema
+
+
 def bronze_details(rows: DataFrame) -> DataFrame:
     return to_bronze(rows, DETAILS)
 

@@ -11,11 +11,15 @@
 Each stream batch overwrites its own bronze partition and its own
 statistics row, so a batch replayed after a failure leaves no duplicates,
 and the file source's checkpoint makes every file load once per epoch.
+
+Records with too many or too few fields are never cut or padded: they go whole
+to the feed's quarantine table beside bronze.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,16 +28,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from screenlake.functions.rules import DEFAULT_AS_OF
 from screenlake.plans import gold, silver
-from screenlake.plans.bronze import BRONZE_BUILDERS, to_bronze
+from screenlake.plans.bronze import BRONZE_BUILDERS, bronze_schema, to_bronze
 from screenlake.sources.feeds import ARRIVED_AT, FEEDS, LANDING_FILE, Feed
 from screenlake.sources.landing import (
     feed_dir,
     full_load_glob,
     increment_glob,
-    read_landed,
     read_landed_records,
     record_fields,
-    stream_landed,
+    stream_landed_records,
 )
 from screenlake.sources.store import BATCH_COLUMN, FULL_LOAD_BATCH, LakeStore
 
@@ -128,10 +131,8 @@ def load_bronze_full(spark: SparkSession, landing_dir: str, store: LakeStore) ->
     epoch = store.open_epoch()
 
     def load(feed: Feed) -> tuple[int, int]:
-        rows = read_landed(spark, full_load_glob(landing_dir, feed), feed)
-        observed, counts = with_load_counts(to_bronze(rows, feed, lineage()))
-        store.write_bronze_full(observed, feed.name)
-        result = counts()
+        rows = read_landed_records(spark, full_load_glob(landing_dir, feed), feed)
+        result = store_landed(rows, feed, store.write_bronze_full)
         _write_batch_stats(store, epoch, feed.name, FULL_LOAD_BATCH, "full", *result)
         return result
 
@@ -157,33 +158,44 @@ def batch_stats(store: LakeStore, epoch: str | None = None) -> DataFrame:
     )
 
 
-def with_load_counts(bronze: DataFrame):
-    """Attach an observation counting rows and landed files while ``bronze`` is written.
+def store_landed(landed: DataFrame, feed: Feed, write: Callable[[DataFrame, str], None]) -> tuple[int, int]:
+    """Store sound records as bronze rows and malformed ones whole in quarantine; (files, sound rows).
 
-    Returns the observed DataFrame and a function that gives (files, rows)
-    once the write has run, so the counts cost no extra pass over the data.
-    The file count gathers the distinct names of one batch's files, which a
-    batch bounds by its files-per-trigger limit.
+    ``write`` takes rows and the name of a bronze table.  Records are counted
+    while bronze is written, so the landed files are read a second time only
+    if some are malformed.  The file count gathers the distinct names of one
+    batch's files, which a batch bounds by its files-per-trigger limit.
     """
+    sound = F.col("malformed").isNull()
     observation = Observation()
-    observed = bronze.observe(
+    observed = landed.observe(
         observation,
-        F.count(F.lit(1)).alias("rows"),
-        F.size(F.collect_set("_landing_file")).alias("files"),
+        F.count_if(sound).alias("rows"),
+        F.count_if(~sound).alias("malformed"),
+        F.size(F.collect_set(LANDING_FILE)).alias("files"),
     )
+    write(to_bronze(observed.where(sound), feed, lineage()), feed.name)
+    counts = observation.get
+    if counts["malformed"]:
+        write(_quarantined(landed, feed), quarantine_name(feed))
+    return int(counts["files"]), int(counts["rows"])
+
+
+def quarantine_name(feed: Feed) -> str:
+    """The bronze table with the malformed records of a feed; absent while there are none."""
+    return f"malformed_{feed.name}"
 
-    def counts() -> tuple[int, int]:
-        metrics = observation.get
-        return int(metrics["files"]), int(metrics["rows"])
 
-    return observed, counts
+def _quarantined(records: DataFrame, feed: Feed) -> DataFrame:
+    """Malformed records: the file, its arrival, the first field as parsed, and the record's whole text."""
+    malformed = records.where(F.col("malformed").isNotNull())
+    return malformed.select(LANDING_FILE, ARRIVED_AT, F.col(feed.columns[0]).alias("first_field"), F.col("malformed").alias("record"))
 
 
 def _bronze_batch_writer(store: LakeStore, feed: Feed, epoch: str, run: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        observed, counts = with_load_counts(to_bronze(batch, feed, lineage()))
-        store.write_bronze_batch(observed, feed.name, batch_id)
-        _write_batch_stats(store, epoch, feed.name, batch_id, run, *counts())
+        result = store_landed(batch, feed, lambda rows, table: store.write_bronze_batch(rows, table, batch_id))
+        _write_batch_stats(store, epoch, feed.name, batch_id, run, *result)
 
     return write
 
@@ -199,7 +211,7 @@ def start_increment_streams(
     epoch = store.current_epoch() or store.start_epoch()
     queries = []
     for feed in FEEDS.values():
-        rows = stream_landed(spark, increment_glob(landing_dir, feed), feed, max_files_per_trigger)
+        rows = stream_landed_records(spark, increment_glob(landing_dir, feed), feed, max_files_per_trigger)
         queries.append(
             rows.writeStream.foreachBatch(_bronze_batch_writer(store, feed, epoch, run))
             .option("checkpointLocation", store.checkpoint_path(epoch, feed.name))
@@ -227,7 +239,7 @@ def await_streams(queries: list[StreamingQuery]) -> None:
 def bronze_counts(store: LakeStore) -> dict[str, int]:
     """Rows in each bronze table; 0 for a table nothing has been loaded into yet."""
     counts = in_parallel([
-        lambda feed=feed: store.read_bronze(feed).count() if store.exists("bronze", feed) else 0
+        lambda feed=feed: store.read_bronze(feed, bronze_schema(store.spark, feed)).count() if store.exists("bronze", feed) else 0
         for feed in FEEDS
     ])
     return dict(zip(FEEDS, counts))
@@ -259,7 +271,7 @@ def refresh(
             [name for name, _, _ in SILVER_DATASETS],
             in_parallel([
                 lambda name=name, build=build, feed=feed: store.write(
-                    build(store.read_bronze(feed), as_of), "silver", name
+                    build(store.read_bronze(feed, bronze_schema(spark, feed)), as_of), "silver", name
                 )
                 for name, build, feed in SILVER_DATASETS
             ]),
@@ -339,20 +351,16 @@ def load_records(spark: SparkSession, landing_dir: str, root: str, feed: Feed) -
     read back from both tables; an empty field is NULL.
     """
     store = LakeStore(spark, root)
-    landed = read_landed_records(spark, f"{feed_dir(landing_dir, feed)}/*", feed)
+    landed = read_landed_records(spark, f"{feed_dir(landing_dir, feed)}/*", feed, multi_line=True)
     records = store.write(landed, "bronze", f"landed_{feed.name}")  # parsed once for both tables
     sound = records.where(F.col("malformed").isNull()).drop("malformed")
-    malformed = records.where(F.col("malformed").isNotNull())
     store.write_bronze_full(to_bronze(sound, feed, lineage()), feed.name)
-    quarantine = store.write(
-        malformed.select(LANDING_FILE, ARRIVED_AT, record_fields("malformed").alias("fields")),
-        "bronze", f"malformed_{feed.name}",
-    )
-    bronze = spark.read.parquet(store.bronze_path(feed.name))
+    store.write_bronze_full(_quarantined(records, feed), quarantine_name(feed))
+    bronze, quarantine = (spark.read.parquet(store.bronze_path(name)) for name in (feed.name, quarantine_name(feed)))
     values = [F.nullif(F.col(c).cast("string"), F.lit("")) for c in store.read_bronze(feed.name).columns]
     return bronze.select(
         F.col("_landing_file").alias(LANDING_FILE), F.lit(False).alias("quarantined"), F.array(*values).alias("fields")
-    ).union(quarantine.select(LANDING_FILE, F.lit(True), "fields"))
+    ).union(quarantine.select(LANDING_FILE, F.lit(True), record_fields("record")))
 
 
 def silver_gold_refresh(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

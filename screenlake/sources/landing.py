@@ -18,6 +18,8 @@ time (independent of the session time zone).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -81,21 +83,26 @@ def read_landed(spark: SparkSession, path: str, feed: Feed | str) -> DataFrame:
     return _with_landing_metadata(_csv_options(spark.read, spec).csv(path), spec)
 
 
-def read_landed_records(spark: SparkSession, path: str, feed: Feed | str) -> DataFrame:
-    """Like :func:`read_landed`, with line breaks inside quotes, and ``malformed`` as a last column.
+def _with_malformed(reader, spec: Feed):
+    """Let the parser hand over the text of records with a wrong number of fields instead of cutting them.
+
+    Without the columns that a query leaves out the parser could not tell, so it reads them all.
+    """
+    schema = StructType([*spec.landing_schema.fields, StructField(MALFORMED, StringType())])
+    return _csv_options(reader, spec).schema(schema).option("columnNameOfCorruptRecord", MALFORMED).option("columnPruning", False)
+
+
+def read_landed_records(spark: SparkSession, path: str, feed: Feed | str, multi_line: bool = False) -> DataFrame:
+    """Like :func:`read_landed`, with ``malformed`` as a last column.
 
     ``malformed`` is the whole text of a record with too many or too few
-    fields, and NULL for sound records.  One task reads one file, because only
-    the parser can tell where a record ends.
+    fields, and NULL for sound records.  Several tasks share a large file, so a
+    record ends with its line.  With ``multi_line`` line breaks inside quotes
+    belong to the record, and one task reads one file, because only the parser
+    can tell where a record ends.
     """
     spec = FEEDS[feed] if isinstance(feed, str) else feed
-    reader = (
-        _csv_options(spark.read, spec)
-        .schema(StructType([*spec.landing_schema.fields, StructField(MALFORMED, StringType())]))
-        .option("columnNameOfCorruptRecord", MALFORMED)
-        .option("multiLine", True)
-    )
-    rows = reader.csv(path)
+    rows = _with_malformed(spark.read, spec).option("multiLine", multi_line).csv(path)
     return _with_landing_metadata(rows, spec, F.col(MALFORMED).alias("malformed"))
 
 
@@ -107,6 +114,12 @@ def record_fields(record: Column | str) -> Column:
     return F.transform(raw, lambda x: F.nullif(bare(x), F.lit("")))
 
 
+def _file_stream(reader, max_files_per_trigger: int | None):
+    return reader.option("maxFileAge", MAX_FILE_AGE).option(
+        "maxFilesPerTrigger", int(max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
+    )
+
+
 def stream_landed(
     spark: SparkSession, path: str, feed: Feed | str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -116,38 +129,35 @@ def stream_landed(
     :data:`DEFAULT_FILES_PER_TRIGGER`).
     """
     spec = FEEDS[feed] if isinstance(feed, str) else feed
-    reader = (
-        _csv_options(spark.readStream, spec)
-        .option("maxFileAge", MAX_FILE_AGE)
-        .option("maxFilesPerTrigger", int(max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER))
-    )
+    reader = _file_stream(_csv_options(spark.readStream, spec), max_files_per_trigger)
     return _with_landing_metadata(reader.csv(path), spec)
 
 
+def stream_landed_records(
+    spark: SparkSession, path: str, feed: Feed | str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Like :func:`stream_landed`, with ``malformed`` as in :func:`read_landed_records`."""
+    spec = FEEDS[feed] if isinstance(feed, str) else feed
+    reader = _file_stream(_with_malformed(spark.readStream, spec), max_files_per_trigger)
+    return _with_landing_metadata(reader.csv(path), spec, F.col(MALFORMED).alias("malformed"))
+
+
 def check_landed_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per feed: files checked, whether every header matched, and the first error.
+    """Per landed file: whether its header has the declared names in the declared order, and the header.
 
-    Reading every column of every file (here, hashing them) makes Spark
-    validate each header;
-    a mismatch fails the read and is reported here instead of loading
-    swapped columns.
+    Names are compared without regard to case, as the loads do.  Only the first
+    line of a file is parsed.  Columns: ``feed, landing_file, accepted, header``.
     """
-    rows = []
+    reports = []
     for feed in FEEDS.values():
-        df = read_landed(spark, f"{feed_dir(landing_dir, feed)}/*", feed)
-        probe = df.agg(
-            F.count_distinct(LANDING_FILE).alias("files"),
-            F.max(F.xxhash64(*feed.columns)).alias("parsed"),
+        lines = (
+            spark.read.text(f"{feed_dir(landing_dir, feed)}/*")
+            .where("_metadata.file_block_start = 0")
+            .select(F.col("_metadata.file_name").alias(LANDING_FILE), "value", F.monotonically_increasing_id().alias("line"))
         )
-        try:
-            result = probe.collect()[0]
-            rows.append((feed.name, int(result["files"]), True, None))
-        except Exception as exc:  # the failed read of a mismatched file
-            message = str(exc)
-            marker = "CSV header does not conform to the schema"
-            accepted = marker not in message
-            if accepted:
-                raise
-            detail = message[message.index(marker):].splitlines()
-            rows.append((feed.name, None, False, " ".join(line.strip() for line in detail[:5])))
-    return spark.createDataFrame(rows, "feed string, files_checked bigint, accepted boolean, error string")
+        first = lines.groupBy(LANDING_FILE).agg(F.min_by("value", "line").alias("value"))
+        header = record_fields("value")
+        declared = F.array(*[F.lit(name.lower()) for name in feed.header])
+        accepted = F.transform(header, lambda name: F.lower(F.coalesce(name, F.lit("")))) == declared
+        reports.append(first.select(F.lit(feed.name).alias("feed"), LANDING_FILE, accepted.alias("accepted"), header.alias("header")))
+    return reduce(DataFrame.union, reports)

@@ -23,6 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "_batch"
 FULL_LOAD_BATCH = -1
@@ -46,6 +47,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = checkpoint_dir(spark)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="screenlake-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
@@ -121,11 +124,15 @@ class LakeStore:
         """Write one stream batch into its own partition, replacing an earlier attempt."""
         df.write.mode("overwrite").parquet(f"{self.bronze_path(feed)}/{BATCH_COLUMN}={int(batch_id)}")
 
-    def read_bronze(self, feed: str, *, keep_batch: bool = False) -> DataFrame:
-        """All bronze rows of a feed, older batches reading newly added columns as NULL."""
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.bronze_path(feed))
-        hidden = [c for c in df.columns if c.startswith("_") and (c != BATCH_COLUMN or not keep_batch)]
-        return df.drop(*hidden)
+    def read_bronze(self, feed: str, schema: StructType | None = None) -> DataFrame:
+        """All bronze rows of a feed, older batches reading newly added columns as NULL.
+
+        Without ``schema`` the columns are merged from the footers of all
+        files, so give it where they are known.
+        """
+        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", "true")
+        df = reader.parquet(self.bronze_path(feed))
+        return df.drop(*[c for c in df.columns if c.startswith("_")])
 
     # Resume state: one epoch per full load.
 

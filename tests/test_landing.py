@@ -7,6 +7,7 @@ import os
 from screenlake.plans import loads
 from screenlake.sources.feeds import DEMOGRAPHICS, DETECTIONS, FEEDS
 from screenlake.sources.landing import check_landed_headers, read_landed
+from screenlake.sources.store import LakeStore
 
 
 def _write(path, lines):
@@ -40,10 +41,33 @@ def test_header_guard_reports_a_swapped_file(spark, tmp_path):
     swapped[1], swapped[2] = swapped[2], swapped[1]
     _write(os.path.join(landing, DEMOGRAPHICS.name, "patient_demographics_20250110_001.csv"),
            [",".join(swapped), ",".join(["2"] * len(swapped))])
-    report = {r.feed: r for r in check_landed_headers(spark, landing).collect()}
-    assert not report[DEMOGRAPHICS.name].accepted
-    assert "Marital Status" in report[DEMOGRAPHICS.name].error
-    assert all(r.accepted and r.files_checked == 1 for name, r in report.items() if name != DEMOGRAPHICS.name)
+    report = {r.landing_file: r for r in check_landed_headers(spark, landing).collect()}
+    rejected = report.pop("patient_demographics_20250110_001.csv")
+    assert not rejected.accepted and rejected.header == swapped
+    assert len(report) == len(FEEDS) and all(r.accepted for r in report.values())
+
+
+def test_loads_quarantine_malformed_records(spark, tmp_path):
+    # Made-up detection records: sound ones, one field too many and one too few, in both kinds of file.
+    landing = str(tmp_path / "landing")
+    for feed in FEEDS.values():
+        for file in (feed.full_load_file, f"{feed.name}_20250110_001.csv"):
+            lines = [",".join(["1"] * len(feed.header))]
+            if feed is DETECTIONS:
+                lines += ['2,2024-01-05,"GP, late",I,Lung,0.4,surplus', "3,2024-01-05,,I,Lung"]
+            _write(os.path.join(landing, feed.name, file), [",".join(feed.header), *lines])
+    store = LakeStore(spark, str(tmp_path / "lake"))
+    loads.load_bronze_full(spark, landing, store)
+    loads.await_streams(loads.start_increment_streams(spark, landing, store))
+    assert loads.bronze_counts(store) == dict.fromkeys(FEEDS, 2)
+    assert {(r.files, r.rows) for r in loads.batch_stats(store).collect()} == {(1, 1)}
+    quarantine = store.read_bronze(loads.quarantine_name(DETECTIONS)).collect()
+    assert sorted((r.landing_file, r.first_field, r.record) for r in quarantine) == sorted(
+        (file, line[0], line)
+        for file in (DETECTIONS.full_load_file, f"{DETECTIONS.name}_20250110_001.csv")
+        for line in ('2,2024-01-05,"GP, late",I,Lung,0.4,surplus', "3,2024-01-05,,I,Lung")
+    )
+    assert not store.exists("bronze", loads.quarantine_name(DEMOGRAPHICS))
 
 
 def test_malformed_records_go_whole_to_quarantine(spark, tmp_path):
