@@ -99,11 +99,18 @@ def identify(documents: DataFrame, size: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(measure, "doc_id long, set_id long, n_shingles long")
 
 
+def _joined(rows: pa.Table, column: str, kind: type) -> np.ndarray:
+    """The packed numbers of all rows, one after the other."""
+    return np.concatenate([np.frombuffer(x, kind) for x in rows.column(column).to_pylist()])
+
+
 def shared_shingles(documents: DataFrame, size: int, bits: int) -> DataFrame:
-    """``set_id, n, shared``: packed shingles of each set that other sets have too, with how many do.
+    """Shingles of each set that other sets have too, with how many do.
 
     The corpus is counted in ``2 ** bits`` groups.  A packed value has the
-    frequency (up to 4095) above the 52 bits of the hash.
+    frequency (up to 4095) above the 52 bits of the hash.  Each group deals its
+    sets into as many bins, one row for each, so that a set does not take a row
+    in every group.
     """
     width = -(-(52 - bits) // 8)
 
@@ -130,10 +137,9 @@ def shared_shingles(documents: DataFrame, size: int, bits: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["group", "sets", "sizes", "counts", "hashes"])
 
     def count(rows: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in rows.column(name).to_pylist()])
-        sets, sizes, counts = read("sets", np.int64), read("sizes", np.int32), read("counts", np.int32)
+        sets, sizes, counts = _joined(rows, "sets", np.int64), _joined(rows, "sizes", np.int32), _joined(rows, "counts", np.int32)
         hashes = np.zeros((int(counts.sum()), 8), np.uint8)
-        hashes[:, :width] = read("hashes", np.uint8).reshape(-1, width)
+        hashes[:, :width] = _joined(rows, "hashes", np.uint8).reshape(-1, width)
         hashes = hashes.view("<u8").ravel()
         _, index = np.unique(sets, return_index=True)
         new = np.zeros(len(sets), bool)
@@ -150,13 +156,19 @@ def shared_shingles(documents: DataFrame, size: int, bits: int) -> DataFrame:
         values = (frequency << _FREQUENCY | group << np.uint64(52 - bits) | hashes)[common]
         per = np.bincount(np.repeat(np.arange(len(sets)), counts)[common], minlength=len(sets))
         full = np.flatnonzero(per)
-        offsets = np.concatenate([[0], np.cumsum(per[full] * 8)]).astype(np.int32)
-        shared = pa.Array.from_buffers(pa.binary(), len(full), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-        return pa.table({"set_id": pa.array(sets[full]), "n": pa.array(sizes[full]), "shared": shared})
+        sets, sizes, per = sets[full], sizes[full], per[full].astype(np.int32)
+        bins = (sets.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int32)
+        order = np.argsort(bins, kind="stable")
+        values = values[np.argsort(np.repeat(bins, per), kind="stable")]
+        bins, sets, sizes, per = bins[order], sets[order], sizes[order], per[order]
+        cuts = np.flatnonzero(np.append(True, bins[1:] != bins[:-1])) if len(bins) else np.zeros(0, np.int64)
+        packed = lambda column, at: pa.array([part.tobytes() for part in np.split(column, at[1:])] if len(at) else [], pa.binary())
+        starts = (np.cumsum(per) - per)[cuts]
+        return pa.table({"bin": pa.array(bins[cuts]), "sets": packed(sets, cuts), "sizes": packed(sizes, cuts), "counts": packed(per, cuts), "shared": packed(values, starts)})
 
     texts = documents.select("text").where("text IS NOT NULL")
     shipped = texts.mapInArrow(ship, "group int, sets binary, sizes binary, counts binary, hashes binary")
-    return shipped.groupBy("group").applyInArrow(count, "set_id long, n int, shared binary")
+    return shipped.groupBy("group").applyInArrow(count, "bin int, sets binary, sizes binary, counts binary, shared binary")
 
 
 def _spare(n: int, percent: int) -> int:
@@ -224,16 +236,22 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
     return sets.mapInArrow(entries, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets with their shared shingles in order, without those whose unique ones rule out any partner."""
+def _candidates(binned: DataFrame, percent: int) -> DataFrame:
+    """``set_id, n, shared`` with the shared shingles in order, without sets whose unique ones rule out any partner."""
 
-    @F.arrow_udf("binary")
-    def ordered(shared: pa.Array) -> pa.Array:
-        return pa.array([np.sort(np.frombuffer(b"".join(parts), np.uint64)).tobytes() for parts in shared.to_pylist()], pa.binary())
+    def gather(rows: pa.Table) -> pa.Table:
+        values, counts = _joined(rows, "shared", np.uint64), _joined(rows, "counts", np.int32)
+        sets, first, owner = np.unique(_joined(rows, "sets", np.int64), return_index=True, return_inverse=True)
+        n, owner = _joined(rows, "sizes", np.int32)[first], np.repeat(owner, counts)
+        common = np.bincount(owner, minlength=len(sets))
+        kept = n - common <= n.astype(np.int64) * (100 - percent) // 100
+        values, owner = values[kept[owner]], owner[kept[owner]]
+        values = values[np.lexsort((values, owner))]
+        offsets = np.concatenate([[0], np.cumsum(common[kept] * 8)]).astype(np.int32)
+        shared = pa.Array.from_buffers(pa.binary(), int(kept.sum()), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+        return pa.table({"set_id": pa.array(sets[kept]), "n": pa.array(n[kept]), "shared": shared})
 
-    gathered = sets.groupBy("set_id").agg(F.max("n").alias("n"), F.sum(F.length("shared") / 8).alias("_common"), F.collect_list("shared").alias("_parts"))
-    spare = F.floor(F.col("n") * (100 - percent) / 100)
-    return gathered.where(F.col("n") - F.col("_common") <= spare).select("set_id", "n", ordered("_parts").alias("shared"))
+    return binned.groupBy("bin").applyInArrow(gather, "set_id long, n int, shared binary")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
