@@ -3,15 +3,21 @@
 A seed hashes some positions of a run of words and ignores the others, so a
 passage with substituted words still shares seeds with its source.  Seeds of the
 benchmark are looked up at every word of every document.  Around each hit the
-two texts are laid side by side, and the best matching stretch counts as an
-overlap when it is long enough and at least 80 % of its words agree.
+two texts are laid side by side.  Of all stretches in which at least 80 % of the
+words agree, the one with the most agreeing words counts as an overlap when
+these are 13, or 80 % of a shorter item.
+
+The seeds miss no overlap.  If 13 words agree and at most a quarter as many
+differ, four agreeing words stand in a row somewhere.  The same holds for 12
+words or fewer, except when three differing words part 12 into threes, which
+the second seed finds.
 
 The benchmark is held in blocks of a fixed number of words, one pass over the
 documents for each block; usual benchmarks fit one block.
 
 Defined results: letter case and punctuation are ignored.  Items with fewer
 than ``FEWEST_WORDS`` words are too common to tell anything and match nothing.
-Items shorter than a seed must occur whole and unchanged.  NULL and empty texts
+Items with fewer than ``FEWEST_CHANGED`` words must occur whole and unchanged.  NULL and empty texts
 have no overlaps.  Of several overlaps of a document with one item, the one
 with the most agreeing words is reported.
 """
@@ -27,16 +33,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlake.llm.stored import stored
-from screenlake.llm.words import PUNCTUATION, WordHasher, mix, slices, split_words
+from screenlake.llm.words import PUNCTUATION, WordHasher, Words, mix, slices, split_words
 
 #: 1 marks the words a seed looks at.
-SEEDS = ("110110101101", "101101110011", "111010010111")
-SPAN = len(SEEDS[0])
+SEEDS = ("1111", "1110111")
 FEWEST_WORDS = 5
+#: Words of an item from which on some may differ.
+FEWEST_CHANGED = 12
 #: Agreeing words that make an overlap, for items long enough.
 OVERLAP_WORDS = 13
-AGREEMENT = 0.8
+#: Agreeing words that make up for one differing word: 80 % agree.
+AGREEING_EACH = 4
 BLOCK_WORDS = 1_000_000
+#: Words to compare side by side at a time.
+COMPARED_WORDS = 4_000_000
 _FILTER = np.uint64((1 << 22) - 1)
 _OVERLAP = "struct<item_id: bigint, first_word: int, last_word: int, agreeing_words: int>"
 
@@ -58,55 +68,82 @@ class _Benchmark:
     def __init__(self, items: list[tuple[int, str]]) -> None:
         words = split_words(pa.array([text for _, text in items], pa.string()), WordHasher(PUNCTUATION, fold_case=True))
         self.ids = [item for item, _ in items]
-        self.items = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:], strict=False)]
-        lengths = {len(i) for i in self.items if FEWEST_WORDS <= len(i) < SPAN}
-        self.masks = [*SEEDS, *("1" * n for n in sorted(lengths))]
+        self.hashes, self.first = words.hashes, words.first
+        self.lengths = np.diff(self.first)
+        most = self.lengths - self.lengths // (AGREEING_EACH + 1)
+        self.needed = np.where(self.lengths < FEWEST_CHANGED, self.lengths, np.minimum(OVERLAP_WORDS, most))
+        whole = {int(n) for n in self.lengths if FEWEST_WORDS <= n < FEWEST_CHANGED}
+        self.masks = [*SEEDS, *("1" * n for n in sorted(whole))]
         self.tables = []
-        for mask in self.masks:
-            fits = [k for k, i in enumerate(self.items) if (len(i) >= SPAN if mask in SEEDS else len(i) == len(mask))]
-            seeds = [_seeds(self.items[k], mask) for k in fits]
+        for number, mask in enumerate(self.masks):
+            fits = np.flatnonzero(self.lengths >= FEWEST_CHANGED if number < len(SEEDS) else self.lengths == len(mask))
+            seeds = [_seeds(self.hashes[self.first[k] : self.first[k + 1]], mask) for k in fits]
             keys = np.concatenate([*seeds, np.zeros(0, np.uint64)])
-            owner = np.repeat(np.array(fits, np.int64), [len(s) for s in seeds])
+            owner = np.repeat(fits, [len(s) for s in seeds])
             place = np.concatenate([*(np.arange(len(s)) for s in seeds), np.zeros(0, np.int64)])
             order = np.argsort(keys, kind="stable")
             quick = np.zeros(int(_FILTER) + 1, bool)
             quick[keys & _FILTER] = True
-            self.tables.append((quick, keys[order], owner[order], place[order]))
+            work = np.concatenate([[0], np.cumsum(self.lengths[owner[order]])])
+            self.tables.append((quick, keys[order], owner[order], place[order], work))
 
     def overlaps(self, texts: pa.Array, hasher: WordHasher) -> list[list[dict]]:
         words = split_words(texts, hasher)
         document = words.document
         lines = set()
-        for mask, (quick, keys, owner, place) in zip(self.masks, self.tables, strict=True):
+        for mask, (quick, keys, owner, place, work) in zip(self.masks, self.tables, strict=True):
             seeds = _seeds(words.hashes, mask)
             near = np.flatnonzero(quick[seeds & _FILTER])
             low, high = np.searchsorted(keys, seeds[near]), np.searchsorted(keys, seeds[near], "right")
-            many = high - low
-            at = np.repeat(near, many)
-            entry = np.arange(len(at)) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low, many)
-            lines.update(zip(document[at].tolist(), owner[entry].tolist(), (at - place[entry]).tolist(), strict=True))
+            near, low, high = (x[high > low] for x in (near, low, high))
+            pieces = np.flatnonzero(np.diff(np.cumsum(work[high] - work[low]) // COMPARED_WORDS)) + 1
+            for at, a, b in zip(*(np.split(x, pieces) for x in (near, low, high)), strict=True):
+                many = b - a
+                entry = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(a, many)
+                lines.update(self._lines(words, document[np.repeat(at, many)], np.repeat(at, many), owner[entry], place[entry]))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for d, k, line in lines:
-            item, first, last = self.items[k], words.first[d], words.first[d + 1]
-            low, high = max(line, first), min(line + len(item), last)
-            same = words.hashes[low:high] == item[low - line : high - line]
-            found = _best_stretch(same)
-            if found and found[2] >= min(OVERLAP_WORDS, AGREEMENT * len(item)) and (len(item) >= SPAN or found[2] == len(item)):
-                found = (found[2], int(low - first) + found[0], int(low - first) + found[1])
+            start, first, last = int(self.first[k]), int(words.first[d]), int(words.first[d + 1])
+            low, high = max(line, first), min(line + int(self.lengths[k]), last)
+            same = words.hashes[low:high] == self.hashes[start + low - line : start + high - line]
+            begin, end, agreeing = _best_stretch(same)
+            if agreeing >= self.needed[k]:
+                found = (agreeing, low - first + begin, low - first + end)
                 best[d, k] = max(best.get((d, k), found), found)
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         for (d, k), (agreeing, low, high) in sorted(best.items()):
             out[d].append({"item_id": self.ids[k], "first_word": low, "last_word": high, "agreeing_words": agreeing})
         return out
 
-
-def _best_stretch(same: np.ndarray) -> tuple[int, int, int] | None:
-    """First word, last word and agreeing words of the best stretch in which at least 80 % agree."""
-    gain = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - AGREEMENT, -AGREEMENT))])
-    lowest = np.minimum.accumulate(gain)
-    end = int(np.argmax(gain - lowest))
-    start = int(np.argmax(gain[: end + 1] == lowest[end]))
-    return (start, end - 1, int(same[start:end].sum())) if end > start else None
+    def _lines(self, words: Words, document: np.ndarray, at: np.ndarray, item: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Document, item and the item's first word in the texts, for hits with enough agreeing words side by side."""
+        first = words.first
+        # A hit whose word before agrees too lies in a run of four or more, which the run's first hit stands for.
+        inside = (place > 0) & (at > first[document])
+        starts = ~(inside & (words.hashes[at - 1] == self.hashes[self.first[item] + place - 1]))
+        document, item, line = document[starts], item[starts], (at - place)[starts]
+        if not len(line):
+            return iter(())
+        low, high = np.maximum(line, first[document]), np.minimum(line + self.lengths[item], first[document + 1])
+        offset = np.cumsum(high - low) - (high - low)
+        word = np.arange((high - low).sum()) + np.repeat(low - offset, high - low)
+        same = words.hashes[word] == self.hashes[word + np.repeat(self.first[item] - line, high - low)]
+        enough = np.add.reduceat(same, offset, dtype=np.int64) >= self.needed[item]
+        return zip(document[enough].tolist(), item[enough].tolist(), line[enough].tolist(), strict=True)
+
+
+def _best_stretch(same: np.ndarray) -> tuple[int, int, int]:
+    """First word, last word and agreeing words of the stretch with the most agreeing words, of those in which 80 % agree.
+
+    ``same`` has at least one agreeing word.
+    """
+    gain = np.concatenate([[0], np.cumsum(np.where(same, 1, -AGREEING_EACH))])
+    agreeing = np.concatenate([[0], np.cumsum(same)])
+    # The earliest start from which the gain up to each end is not negative.
+    start = np.searchsorted(-np.minimum.accumulate(gain), -gain)
+    end = int(np.argmax(agreeing - agreeing[start]))
+    begin = int(start[end]) + int(np.argmax(same[start[end] : end]))
+    return begin, end - 1, int(agreeing[end] - agreeing[begin])
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
