@@ -3,7 +3,8 @@
 Given rules decide first; the longest rule that fits wins.  Their verdicts also
 label the urls they cover.  For every host, paths form a tree whose variable
 segments are generalised: numbers always, other segments when they are rare
-among their siblings.  Sibling templates whose shares of blocked urls do not
+among their siblings.  Rare segments with labelled urls stay as they are next to
+unlabelled ones, so a rule for one section says nothing about others.  Sibling templates whose shares of blocked urls do not
 differ significantly are merged.  A template is blocked when its share of
 blocked urls, smoothed towards the overall share, is high enough, which extends
 the rules to urls of the same kind.
@@ -29,7 +30,7 @@ CRAWL_RULES: tuple[Rule, ...] = (
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 )
-#: Segments of a path that templates tell apart; what follows is one wildcard.
+#: Segments of a path that templates tell apart, or more if a rule has more; what follows is one wildcard.
 DEPTH = 4
 #: A segment stays literal when at least this share of its siblings' urls has it.
 LITERAL_SHARE = 0.02
@@ -58,26 +59,27 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*found)
 
 
-def _generalised(shapes: DataFrame) -> DataFrame:
-    """Add ``template`` to ``host, shape, ...``: the shape with rare segments as wildcards, level by level."""
+def _generalised(shapes: DataFrame, depth: int) -> DataFrame:
+    """Add ``template`` to ``host, shape, n, known, ...``: the shape with rare segments as wildcards, level by level."""
     rows = shapes.withColumn("_parts", F.split("shape", "/")).withColumn("template", F.lit(""))
-    for level in range(1, DEPTH + 1):
+    for level in range(1, depth + 1):
         rows = rows.withColumn("_part", F.get("_parts", F.lit(level)))
-        same = F.sum("n").over(Window.partitionBy("host", "template", "_part"))
-        siblings = F.sum("n").over(Window.partitionBy("host", "template"))
-        rows = rows.withColumn("_kept", F.when(same >= LITERAL_SHARE * siblings, F.col("_part")).otherwise("*"))
+        same, siblings = Window.partitionBy("host", "template", "_part"), Window.partitionBy("host", "template")
+        common = F.sum("n").over(same) >= LITERAL_SHARE * F.sum("n").over(siblings)
+        separates = (F.sum("known").over(same) > 0) & (F.sum("known").over(siblings) < F.sum("n").over(siblings))
+        rows = rows.withColumn("_kept", F.when(common | separates, F.col("_part")).otherwise("*"))
         rows = rows.withColumn("template", F.when(F.col("_part").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), "_kept")))
-    more = F.when(F.size("_parts") > DEPTH + 1, F.lit("/**")).otherwise("")
+    more = F.when(F.size("_parts") > depth + 1, F.lit("/**")).otherwise("")
     return rows.withColumn("template", F.concat("template", more)).drop("_parts", "_part", "_kept")
 
 
-def judged_templates(urls: DataFrame) -> DataFrame:
+def judged_templates(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``host, shape, template, blocked_share`` from ``host, shape, blocked``; ``blocked`` is NULL without a label.
 
     Urls are counted by host and shape first, so later steps see few rows.
     """
     shapes = urls.groupBy("host", "shape").agg(F.count("*").alias("n"), F.count("blocked").alias("known"), F.sum(F.col("blocked").cast("int")).alias("bad"))
-    rows = _generalised(shapes.fillna(0, ["bad"])).withColumn("_parent", F.regexp_replace("template", "/[^/]*$", ""))
+    rows = _generalised(shapes.fillna(0, ["bad"]), depth).withColumn("_parent", F.regexp_replace("template", "/[^/]*$", ""))
     template, siblings = Window.partitionBy("host", "template"), Window.partitionBy("host", "_parent")
     for name in ("known", "bad"):
         rows = rows.withColumn(f"_{name}", F.sum(name).over(template)).withColumn(f"_all_{name}", F.sum(name).over(siblings))
@@ -98,7 +100,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     rows = rows.withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules))
     rows = rows.withColumn("_shape", F.regexp_replace("path", "[0-9]+", "#"))
     labelled = rows.select("host", F.col("_shape").alias("shape"), (F.col("_rule.verdict") == "block").alias("blocked"))
-    templates = judged_templates(labelled).withColumnsRenamed({"host": "_host", "shape": "_known_shape"})
+    depth = max([DEPTH, *(start.count("/") for _, _, start in rules)])
+    templates = judged_templates(labelled, depth).withColumnsRenamed({"host": "_host", "shape": "_known_shape"})
     joined = rows.join(templates, (F.col("host") == F.col("_host")) & (F.col("_shape") == F.col("_known_shape")), "left")
     learned = F.when(F.col("blocked_share") >= BLOCKED_SHARE, "block").otherwise("allow")
     joined = joined.withColumn("rule", F.col("_rule.rule")).withColumn("verdict", F.coalesce("_rule.verdict", learned))
