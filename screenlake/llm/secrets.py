@@ -6,9 +6,10 @@ secret, inside one, or outside, from their shape, the neighbouring words and
 features of the whole text, and Viterbi decoding picks the best tags.  It is
 trained on what the patterns find and adds secrets that no pattern describes.
 
-Only tokens of eight or more characters with a digit may be part of a secret,
-so everything between them is outside and each run of such tokens is decoded by
-itself, with the same result as decoding the whole text.
+Tokens may be part of a secret when they have eight or more characters with a
+digit, or mixed case, or closely follow a word such as password.  Everything
+between them is outside, so each run of such tokens is decoded by itself, with
+the same result as decoding the whole text.
 
 Defined results: a NULL or empty text has no secrets.  Positions count code
 points; ends are exclusive.  Found spans that touch a pattern's span are
@@ -38,10 +39,15 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _HEX_BYTES = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
-_DIGIT = re.compile(r"[0-9]")
+_MIXED = re.compile(r"[a-z][A-Z]|[A-Z]{2}[a-z]")
+_SIGN = re.compile(rf"[0-9]|{_MIXED.pattern}")
+_CUE = re.compile(r"(?<![a-z])(?:password|passwd|secret|token|(?:api)?key)(?![a-z])", re.IGNORECASE | re.ASCII)
 _PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
 _REST = re.compile(r"[A-Za-z0-9+/_.=-]*")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]+")
 _SHORTEST = 8
+#: Tokens after a word such as password that may be secrets; features look as far back.
+_AFTER_CUE = 2
 BEGIN, INSIDE, OUTSIDE = range(3)
 
 
@@ -57,21 +63,37 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def token_runs(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of neighbouring tokens that may be secrets, as start and end."""
-    runs: list[list[tuple[int, int]]] = []
-    found, at = _DIGIT.search(text), 0
+def _candidates(text: str) -> set[tuple[int, int]]:
+    """Start and end of each token that may be part of a secret."""
+    tokens = set()
+    found, at = _SIGN.search(text), 0
     while found:
         start = found.start()
         while start > at and text[start - 1] in _PART:
             start -= 1
         at = _REST.match(text, found.start()).end()
-        if at - start >= _SHORTEST:
-            if runs and not text[runs[-1][-1][1] : start].strip():
-                runs[-1].append((start, at))
-            else:
-                runs.append([(start, at)])
-        found = _DIGIT.search(text, at)
+        if at - start >= _SHORTEST or _MIXED.search(text, start, at):
+            tokens.add((start, at))
+        found = _SIGN.search(text, at)
+    for cue in _CUE.finditer(text):
+        left = _AFTER_CUE
+        for token in _TOKEN.finditer(text, _REST.match(text, cue.end()).end()):
+            if token[0].strip("+/_.=-"):
+                tokens.add(token.span())
+                left -= 1
+            if not left:
+                break
+    return tokens
+
+
+def token_runs(text: str) -> list[list[tuple[int, int]]]:
+    """Runs of neighbouring tokens that may be secrets, as start and end."""
+    runs: list[list[tuple[int, int]]] = []
+    for start, end in sorted(_candidates(text)):
+        if runs and not text[runs[-1][-1][1] : start].strip():
+            runs[-1].append((start, end))
+        else:
+            runs.append([(start, end)])
     return runs
 
 
