@@ -199,7 +199,7 @@ def index_keys(n: int, shared: np.ndarray, percent: int) -> list[tuple[int, int]
     if unique + rare >= needed:
         return keys
     frequent = [int(h) & (1 << 52) - 1 for h in shared[rare:]]
-    for bits in {_class_bits(n * percent / 100, percent), _class_bits(n * 100 / percent, percent)}:
+    for bits in range(_class_bits(n * percent / 100, percent), _class_bits(n * 100 / percent, percent) + 1):
         classes: dict[int, list[int]] = {}
         left = needed - unique - rare
         for h in frequent:
