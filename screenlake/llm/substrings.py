@@ -1,12 +1,12 @@
 """Exact removal of repeated passages, with suffixes split by prefix into groups.
 
-Every word starts a suffix.  The suffixes of all documents would form one
-suffix tree; here variable-length prefixes split them into groups that fit one
-task's memory: a prefix that starts too many suffixes is extended by further
-words.  Within a group, suffixes are sorted by the fingerprint of their first
-``WINDOW_WORDS`` words.  Runs of equal fingerprints are the subtree's internal
-nodes of that depth: the passages that occur more than once.  The occurrence in
-the document with the smallest id stays, the words of all others go.
+Every word starts a suffix.  Variable-length prefixes split the suffixes of all
+documents into groups that fit one task's memory: a prefix that starts too many
+suffixes is extended by further words.  Within a group, suffixes are sorted by
+the fingerprint of their first ``WINDOW_WORDS`` words; no suffix tree is built.
+Runs of equal fingerprints are the passages of that length that occur more than
+once, and longer repeats consist of them.  The occurrence in the document with
+the smallest id stays, the words of all others go.
 
 Only fingerprints travel, seven bytes for each distinct passage of a slice of
 documents, and positions come back only for repeats, so a passage that a third
