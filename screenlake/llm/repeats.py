@@ -76,8 +76,8 @@ class Identifiers:
 
 
 def first_span(length: int) -> int:
-    """How many strings are looked up at one place at most: a power of two up to two thirds of ``length``."""
-    return 1 << (max(1, 2 * length // 3).bit_length() - 1)
+    """How many strings are looked up at one place at most; the rest of ``length`` tells the first buckets apart."""
+    return max(1, 3 * length // 4)
 
 
 def lookup_ranges(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -91,10 +91,11 @@ def lookup_ranges(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.n
     buckets = ids.at(slice(None), short)
     bits = np.uint64(max(1, len(data)).bit_length())
     smallest = buckets >> bits << bits | np.arange(len(buckets), dtype=np.uint64)
-    step = 1
-    while step < span:
+    covered = 1
+    while covered < span:
+        step = min(covered, span - covered)
         smallest = np.minimum(smallest[: max(0, len(smallest) - step)], smallest[step:])
-        step *= 2
+        covered += step
     count = len(smallest)
     at = (smallest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     inside = ends[:count] - np.arange(count) >= length
@@ -156,17 +157,20 @@ def _split_ranges(length: int, span: int) -> Callable[[Iterator[pa.RecordBatch]]
     return ranges
 
 
-def _settle(cells: DataFrame, last: bool) -> tuple[DataFrame, DataFrame | None]:
-    """Ranges that are repeated as a whole, and one of each kind where other ranges may share a part."""
-    alike = ["bucket", "core", "context"]
-    member = F.min(F.struct("doc", "origin", "at", "low", "high")).alias("member")
-    kinds = stored(cells.groupBy(*alike).agg(F.count(F.lit(1)).alias("members"), F.max("known").alias("known"), member), "kinds")
-    repeated = cells.where("NOT known").join(kinds.where("members > 1").select(*alike), alike).select("doc", "low", "high")
+def _settle(cells: DataFrame, last: bool) -> tuple[list[DataFrame], DataFrame | None]:
+    """Ranges that are repeated as a whole, and one of each kind where ranges of several kinds may share a part."""
+    kind = ["bucket", "core", "context"]
+    several = (F.min("context") != F.max("context")).alias("several")
+    buckets = cells.groupBy("bucket", "core").agg(F.count(F.lit(1)).alias("members"), several).where("members > 1").drop("members")
+    shared = stored(cells.join(stored(buckets, "buckets"), ["bucket", "core"]), "shared")
+    repeated = [shared.where("NOT several AND NOT known").select("doc", "low", "high")]
     if last:
         return repeated, None
-    several = kinds.groupBy("bucket", "core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").drop("kinds")
-    still_open = kinds.join(stored(several, "several"), ["bucket", "core"])
-    return repeated, still_open.select("member.*", "bucket", (F.col("known") | (F.col("members") > 1)).alias("known"))
+    mixed = shared.where("several")
+    member = F.min(F.struct("doc", "origin", "at", "low", "high")).alias("member")
+    kinds = stored(mixed.groupBy(*kind).agg(F.count(F.lit(1)).alias("members"), F.max("known").alias("known"), member), "kinds")
+    repeated.append(mixed.where("NOT known").join(kinds.where("members > 1").select(*kind), kind).select("doc", "low", "high"))
+    return repeated, kinds.select("member.*", "bucket", (F.col("known") | (F.col("members") > 1)).alias("known"))
 
 
 def _with_content(ranges: DataFrame, source: DataFrame, length: int) -> DataFrame:
@@ -187,7 +191,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     cells, found = texts.select("doc", "text").mapInArrow(_first_ranges(length), schema), []
     while True:
         repeated, still_open = _settle(stored(cells, "ranges"), span == 1)
-        found.append(repeated)
+        found += repeated
         if still_open is None:
             return reduce(DataFrame.union, found)
         span = max(1, span // SPLIT)
