@@ -13,10 +13,10 @@ from screenlake.jobs.layers import Layers
 from screenlake.functions.rules import to_int
 from screenlake.operators import propensity
 from screenlake.operators.quality import split_by_key
-from screenlake.plans import bronze, gold, identity, loads, reports, risk_parts
+from screenlake.plans import bronze, gold, identity, loads, patients, reports, risk_parts, trend
 from screenlake.plans.loads import in_parallel
 from screenlake.sources.feed_tables import read_feed_table, read_table
-from screenlake.sources.feeds import DETECTIONS, FEEDS
+from screenlake.sources.feeds import DEMOGRAPHICS, DETAILS, DETECTIONS, FEEDS, RISK_FACTORS, RISK_SCORES
 from screenlake.sources.store import LakeStore, new_work_root
 
 
@@ -361,6 +361,33 @@ def patient_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     return identity.patient_identity_clusters(spark, Layers(spark, tables_dir).silver_details)
 
 
+def patient_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was on file about each patient at any time, stored with validity periods."""
+    layers = Layers(spark, tables_dir)
+    history = patients.patient_history(layers.rows(DETAILS.name), layers.rows(DEMOGRAPHICS.name))
+    return _stored(spark, "gold", "patient_history", history)
+
+
+def person_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One stored master record per person, merging ids that are probably the same one."""
+    layers = Layers(spark, tables_dir)
+    clusters = identity.patient_identity_clusters(spark, layers.silver_details)
+    people = patients.person_master(clusters, layers.rows(DETAILS.name), layers.recall_status_by_patient, layers.rows(DETECTIONS.name))
+    return _stored(spark, "gold", "person_master", people)
+
+
+def research_extract(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """A stored extract for researchers without ids or rare combinations of traits."""
+    return _stored(spark, "gold", "research_extract", patients.research_extract(patient_summary(spark, tables_dir), key))
+
+
+def recall_status_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients under each recall status after every requested load run."""
+    requests = read_table(spark, tables_dir, "load_requests")
+    rows = Layers(spark, tables_dir).rows
+    return trend.recall_status_trend(requests, rows(RISK_FACTORS.name), rows(RISK_SCORES.name))
+
+
 def detection_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on patients with id % 5 != 0, store the model, and score every profiled patient."""
     layers = Layers(spark, tables_dir)
