@@ -108,13 +108,19 @@ def load_mode_dispatch(requests: DataFrame) -> DataFrame:
     return requests.select("run_id", "requested_at", load_mode("job_type").alias("mode"))
 
 
-def run_load(
-    spark: SparkSession, mode: str, landing_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF
-) -> DataFrame:
-    """Start the load a dispatched run asked for."""
+def load_bronze(
+    spark: SparkSession,
+    mode: str,
+    landing_dir: str,
+    store: LakeStore,
+    run: str = "incremental",
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Start the load that a dispatched run asked for and wait until bronze has its rows."""
     if mode == "full":
-        return full_load(spark, landing_dir, root, as_of)
-    return incremental_load(spark, landing_dir, root, as_of)
+        load_bronze_full(spark, landing_dir, store)
+    else:
+        await_streams(start_increment_streams(spark, landing_dir, store, run, max_files_per_trigger))
 
 
 # ---------------------------------------------------------------- bronze
@@ -307,17 +313,13 @@ def refresh(
     return spark.createDataFrame(rows, "dataset string, layer string, row_count bigint")
 
 
-def _with_bronze_counts(
-    spark: SparkSession, store: LakeStore, refreshed: DataFrame, catalog: str | None = None
-) -> DataFrame:
+def bronze_datasets(spark: SparkSession, store: LakeStore, catalog: str | None = None) -> DataFrame:
+    """The five bronze datasets with their row counts, also registered if ``catalog`` is set."""
     if catalog:
         for feed, name in BRONZE_DATASETS.items():
             store.publish("bronze", feed, DATASET_COMMENTS[name], catalog)
-    bronze = spark.createDataFrame(
-        [(BRONZE_DATASETS[feed], "bronze", n) for feed, n in bronze_counts(store).items()],
-        "dataset string, layer string, row_count bigint",
-    )
-    return bronze.unionByName(refreshed)
+    counts = [(BRONZE_DATASETS[feed], "bronze", n) for feed, n in bronze_counts(store).items()]
+    return spark.createDataFrame(counts, "dataset string, layer string, row_count bigint")
 
 
 def full_load(
@@ -325,8 +327,8 @@ def full_load(
 ) -> DataFrame:
     """Reset the lake, load every full-load file, rebuild silver and gold: 17 dataset counts."""
     store = LakeStore(spark, root)
-    load_bronze_full(spark, landing_dir, store)
-    return _with_bronze_counts(spark, store, refresh(spark, store, as_of, catalog), catalog)
+    load_bronze(spark, "full", landing_dir, store)
+    return bronze_datasets(spark, store, catalog).unionByName(refresh(spark, store, as_of, catalog))
 
 
 def incremental_load(
@@ -339,8 +341,8 @@ def incremental_load(
 ) -> DataFrame:
     """Append unseen increment files of all five feeds, then rebuild silver and gold: 17 counts."""
     store = LakeStore(spark, root)
-    await_streams(start_increment_streams(spark, landing_dir, store, "incremental", max_files_per_trigger))
-    return _with_bronze_counts(spark, store, refresh(spark, store, as_of, catalog), catalog)
+    load_bronze(spark, "incremental", landing_dir, store, max_files_per_trigger=max_files_per_trigger)
+    return bronze_datasets(spark, store, catalog).unionByName(refresh(spark, store, as_of, catalog))
 
 
 def load_records(spark: SparkSession, landing_dir: str, root: str, feed: Feed) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The lake store: bronze, silver and gold tables as Parquet folders under one root.
+"""The lake store: bronze, silver, gold and dashboard tables as Parquet folders under one root.
 
 Layout under ``root``::
 
     bronze/<epoch>/<feed>/_batch=<n>/    bronze rows; -1 is the full load, n >= 0 a stream batch
     silver/<epoch>/<dataset>/            silver tables, rewritten in full on every refresh
     gold/<epoch>/<dataset>/              gold tables
+    dashboard/<epoch>/<dataset>/         figures for the dashboard
     _state/epoch/                        ids of the full loads, the newest is current
     _state/checkpoints/<epoch>/<feed>/   stream resume points of that full load
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "_batch"
 FULL_LOAD_BATCH = -1
-LAYERS = ("bronze", "silver", "gold")
+LAYERS = ("bronze", "silver", "gold", "dashboard")
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -61,7 +63,7 @@ def new_work_root(spark: SparkSession, label: str = "run") -> str:
 
 
 class LakeStore:
-    """Path-addressed Parquet tables for the three layers under ``root``."""
+    """Path-addressed Parquet tables for the layers under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -105,6 +107,15 @@ class LakeStore:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hadoop_path))
 
+    def recorded(self, name: str, work: Callable[[], DataFrame]) -> DataFrame:
+        """The result of a piece of work that is done once: later calls read what the first one recorded.
+
+        The record only counts when it is complete, so work that died is done again.
+        """
+        if self.exists("_state", f"{name}/_SUCCESS"):
+            return self.read("_state", name)
+        return self.write(work().coalesce(1), "_state", name)
+
     # Bronze tables carry a batch partition so batch and stream writers never collide.
 
     def bronze_path(self, feed: str) -> str:
