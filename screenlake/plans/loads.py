@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from screenlake.functions.rules import DEFAULT_AS_OF
+from screenlake.functions.rules import DEFAULT_AS_OF, to_int
 from screenlake.plans import gold, silver
 from screenlake.plans.bronze import BRONZE_BUILDERS, bronze_schema, to_bronze
 from screenlake.sources.feeds import ARRIVED_AT, FEEDS, LANDING_FILE, Feed
@@ -87,6 +87,9 @@ DATASET_COMMENTS = {
     "gold_age_group_detection_rate": "Detection rate per age band",
 }
 
+# Ids of patients whose rows no load may bring back.
+ERASED = "erased_patients"
+
 # Independent table writes submitted at the same time.
 PARALLEL_JOBS = 6
 
@@ -137,7 +140,7 @@ def load_bronze_full(spark: SparkSession, landing_dir: str, store: LakeStore) ->
     epoch = store.open_epoch()
 
     def load(feed: Feed) -> tuple[int, int]:
-        rows = read_landed_records(spark, full_load_glob(landing_dir, feed), feed)
+        rows = without_erased(store, read_landed_records(spark, full_load_glob(landing_dir, feed), feed), feed.key)
         result = store_landed(rows, feed, store.write_bronze_full)
         _write_batch_stats(store, epoch, feed.name, FULL_LOAD_BATCH, "full", *result)
         return result
@@ -164,6 +167,14 @@ def batch_stats(store: LakeStore, epoch: str | None = None) -> DataFrame:
     )
 
 
+def without_erased(store: LakeStore, rows: DataFrame, key: str) -> DataFrame:
+    """Landed rows without those of patients that were erased from this lake."""
+    if not store.exists("_state", ERASED):
+        return rows
+    erased = store.read("_state", ERASED).select(F.col("patient_id").alias("_erased")).distinct()
+    return rows.join(erased, to_int(key) == F.col("_erased"), "left_anti")
+
+
 def store_landed(landed: DataFrame, feed: Feed, write: Callable[[DataFrame, str], None]) -> tuple[int, int]:
     """Store sound records as bronze rows and malformed ones whole in quarantine; (files, sound rows).
 
@@ -200,7 +211,8 @@ def _quarantined(records: DataFrame, feed: Feed) -> DataFrame:
 
 def _bronze_batch_writer(store: LakeStore, feed: Feed, epoch: str, run: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = store_landed(batch, feed, lambda rows, table: store.write_bronze_batch(rows, table, batch_id))
+        rows = without_erased(store, batch, feed.key)
+        result = store_landed(rows, feed, lambda rows, table: store.write_bronze_batch(rows, table, batch_id))
         _write_batch_stats(store, epoch, feed.name, batch_id, run, *result)
 
     return write
@@ -353,7 +365,7 @@ def load_records(spark: SparkSession, landing_dir: str, root: str, feed: Feed) -
     read back from both tables; an empty field is NULL.
     """
     store = LakeStore(spark, root)
-    landed = read_landed_records(spark, f"{feed_dir(landing_dir, feed)}/*", feed, multi_line=True)
+    landed = without_erased(store, read_landed_records(spark, f"{feed_dir(landing_dir, feed)}/*", feed, multi_line=True), feed.key)
     records = store.write(landed, "bronze", f"landed_{feed.name}")  # parsed once for both tables
     sound = records.where(F.col("malformed").isNull()).drop("malformed")
     store.write_bronze_full(to_bronze(sound, feed, lineage()), feed.name)

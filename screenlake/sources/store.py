@@ -23,12 +23,13 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "_batch"
 FULL_LOAD_BATCH = -1
+_REWRITES = "_state/rewrites"
 LAYERS = ("bronze", "silver", "gold", "dashboard")
 
 
@@ -101,11 +102,37 @@ class LakeStore:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
+    def _file_system(self, path: str) -> tuple:
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
     def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+        fs, path = self._file_system(self.path(layer, name))
+        return bool(fs.exists(path))
+
+    def folders(self, path: str) -> list[str]:
+        """Names of what lies in a folder of the lake; none if it does not exist."""
+        fs, folder = self._file_system(f"{self.root}/{path}")
+        return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+    def rewrite(self, path: str, keep: Column) -> None:
+        """Leave only the rows that meet ``keep`` in the files under ``path`` (relative to the root).
+
+        These rows are complete in a spare folder before the old files go, and
+        :meth:`finish_rewrites` completes a rewrite that died in between.
+        """
+        spare = f"{self.root}/{_REWRITES}/{path.replace('/', '~')}"
+        self.spark.read.parquet(f"{self.root}/{path}").where(keep).write.mode("overwrite").parquet(spare)
+        self.spark.read.parquet(spare).write.mode("overwrite").parquet(f"{self.root}/{path}")
+        fs, folder = self._file_system(spare)
+        fs.delete(folder, True)
+
+    def finish_rewrites(self) -> None:
+        for name in self.folders(_REWRITES):
+            if "_SUCCESS" in self.folders(f"{_REWRITES}/{name}"):
+                target = name.replace("~", "/")
+                self.spark.read.parquet(f"{self.root}/{_REWRITES}/{name}").write.mode("overwrite").parquet(f"{self.root}/{target}")
+                self.rewrite(target, F.lit(True))
 
     def recorded(self, name: str, work: Callable[[], DataFrame]) -> DataFrame:
         """The result of a piece of work that is done once: later calls read what the first one recorded.
