@@ -19,8 +19,10 @@ to the feed's quarantine table beside bronze.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,20 +31,16 @@ from pyspark.sql.streaming import StreamingQuery
 from screenlake.functions.rules import DEFAULT_AS_OF, to_int
 from screenlake.plans import gold, silver
 from screenlake.plans.bronze import BRONZE_BUILDERS, bronze_schema, to_bronze
-from screenlake.sources.feeds import ARRIVED_AT, FEEDS, LANDING_FILE, Feed
-from screenlake.sources.landing import (
-    feed_dir,
-    full_load_glob,
-    increment_glob,
-    read_landed_records,
-    record_fields,
-    stream_landed_records,
-)
+from screenlake.sources.feeds import ARRIVED_AT, FEEDS, LANDING_FILE, Feed, HeaderMismatchError
+from screenlake.sources.landing import feed_dir, full_load_glob, increment_glob, record_fields, stream_landed_files
+from screenlake.sources.records import LandedFile, exactly, inspect_files, read_files
 from screenlake.sources.store import BATCH_COLUMN, FULL_LOAD_BATCH, LakeStore
 
-def lineage() -> list[Column]:
-    """Hidden lineage columns kept in bronze next to the landed text."""
-    return [F.col(LANDING_FILE).alias("_landing_file"), F.col(ARRIVED_AT).alias("_arrived_at")]
+def lineage(feed: Feed) -> list[Column]:
+    """Hidden columns kept in bronze next to the landed text: its file, arrival and length in characters."""
+    characters = sum((F.coalesce(F.length(c), F.lit(0)) for c in feed.columns), F.lit(0)).cast("long")
+    return [F.col(LANDING_FILE).alias("_landing_file"), F.col(ARRIVED_AT).alias("_arrived_at"), characters.alias("_characters")]
+
 
 # Bronze dataset name of each feed.
 BRONZE_DATASETS = {feed.name: name for name, (feed, _) in BRONZE_BUILDERS.items()}
@@ -124,6 +122,7 @@ def load_bronze(
         load_bronze_full(spark, landing_dir, store)
     else:
         await_streams(start_increment_streams(spark, landing_dir, store, run, max_files_per_trigger))
+        load_corrected(spark, landing_dir, store, run)
 
 
 # ---------------------------------------------------------------- bronze
@@ -140,7 +139,8 @@ def load_bronze_full(spark: SparkSession, landing_dir: str, store: LakeStore) ->
     epoch = store.open_epoch()
 
     def load(feed: Feed) -> tuple[int, int]:
-        rows = without_erased(store, read_landed_records(spark, full_load_glob(landing_dir, feed), feed), feed.key)
+        files = _with_declared_header(inspect_files(spark, [full_load_glob(landing_dir, feed)]), feed)
+        rows = without_erased(store, read_files(spark, files, feed), feed.key)
         result = store_landed(rows, feed, store.write_bronze_full)
         _write_batch_stats(store, epoch, feed.name, FULL_LOAD_BATCH, "full", *result)
         return result
@@ -150,7 +150,7 @@ def load_bronze_full(spark: SparkSession, landing_dir: str, store: LakeStore) ->
     return loaded
 
 
-def _write_batch_stats(store: LakeStore, epoch: str, feed: str, batch_id: int, run: str, files: int, rows: int):
+def _write_batch_stats(store: LakeStore, epoch: str, feed: str, batch_id: int | str, run: str, files: int, rows: int):
     stats = store.spark.createDataFrame(
         [(feed, run, int(files), int(rows))], "feed string, run string, files long, rows long"
     )
@@ -191,7 +191,7 @@ def store_landed(landed: DataFrame, feed: Feed, write: Callable[[DataFrame, str]
         F.count_if(~sound).alias("malformed"),
         F.size(F.collect_set(LANDING_FILE)).alias("files"),
     )
-    write(to_bronze(observed.where(sound), feed, lineage()), feed.name)
+    write(to_bronze(observed.where(sound), feed, lineage(feed)), feed.name)
     counts = observation.get
     if counts["malformed"]:
         write(_quarantined(landed, feed), quarantine_name(feed))
@@ -209,15 +209,87 @@ def _quarantined(records: DataFrame, feed: Feed) -> DataFrame:
     return malformed.select(LANDING_FILE, ARRIVED_AT, F.col(feed.columns[0]).alias("first_field"), F.col("malformed").alias("record"))
 
 
+def _with_declared_header(files: list[LandedFile], feed: Feed) -> list[LandedFile]:
+    """The same files; an error if one has other columns than declared."""
+    for file in files:
+        if not file.fits(feed):
+            raise HeaderMismatchError(f"{file.uri}: expected columns {feed.header}, found {file.header}")
+    return files
+
+
+def load_files(store: LakeStore, files: list[LandedFile], feed: Feed, batch_id: int | str) -> tuple[int, int]:
+    """Load the files with the declared header into one batch of bronze and report the others; (files, sound rows).
+
+    A file with another header is set aside whole: none of its rows is loaded, and it
+    stays where it landed until a corrected copy takes its place.
+    """
+    others = [f for f in files if not f.fits(feed)]
+    if others:
+        rows = store.spark.createDataFrame([(f.name, list(f.header)) for f in others], f"{LANDING_FILE} string, header array<string>")
+        store.write_bronze_batch(rows.coalesce(1), set_aside_name(feed), batch_id)
+    fitting = [f for f in files if f.fits(feed)]
+    if not fitting:
+        return 0, 0
+    landed = without_erased(store, read_files(store.spark, fitting, feed), feed.key)
+    return store_landed(landed, feed, lambda rows, table: store.write_bronze_batch(rows, table, batch_id))
+
+
+def set_aside_name(feed: Feed) -> str:
+    """The table with the files of a feed that were set aside, and their headers; absent while there are none."""
+    return f"set_aside_{feed.name}"
+
+
 def _bronze_batch_writer(store: LakeStore, feed: Feed, epoch: str, run: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = without_erased(store, batch, feed.key)
-        result = store_landed(rows, feed, lambda rows, table: store.write_bronze_batch(rows, table, batch_id))
-        _write_batch_stats(store, epoch, feed.name, batch_id, run, *result)
+        paths = [r.path for r in batch.select("path").collect()]
+        files = inspect_files(store.spark, exactly(paths)) if paths else []
+        _write_batch_stats(store, epoch, feed.name, batch_id, run, *load_files(store, files, feed, batch_id))
 
     return write
 
 
+def load_corrected(spark: SparkSession, landing_dir: str, store: LakeStore, run: str = "incremental") -> None:
+    """Load files that were set aside and have since landed again under the same name with the right header.
+
+    A file stream never looks at a name twice, so these few files are looked up here.  Each
+    has a batch of its own, which is loaded once.
+    """
+    for feed in FEEDS.values():
+        if not store.exists("bronze", set_aside_name(feed)):
+            continue
+        names = [r[0] for r in store.read("bronze", set_aside_name(feed)).select(LANDING_FILE).distinct().collect()]
+        waiting = [n for n in names if not store.exists("bronze", f"{feed.name}/{BATCH_COLUMN}={_corrected_batch(n)}/_SUCCESS")]
+        if not waiting:
+            continue
+        there = spark.read.format("binaryFile").load(f"{feed_dir(landing_dir, feed)}/*").where(F.col("_metadata.file_name").isin(waiting)).select("path")
+        paths = [r.path for r in there.collect()]
+        for file in inspect_files(spark, exactly(paths)) if paths else []:
+            if file.fits(feed):
+                batch = _corrected_batch(file.name)
+                _write_batch_stats(store, store.current_epoch(), feed.name, batch, run, *load_files(store, [file], feed, batch))
+
+
+def _corrected_batch(name: str) -> str:
+    return f"corrected-{hashlib.sha256(name.encode()).hexdigest()[:32]}"
+
+
+def landing_report(spark: SparkSession, store: LakeStore) -> DataFrame:
+    """Every landed increment and full-load file: its status and what bronze holds of it.
+
+    ``status`` is 'loaded', 'set aside' for a wrong header, or 'corrected' if a right copy came later.
+    """
+    reports = []
+    for feed in FEEDS.values():
+        bronze = spark.read.parquet(store.bronze_path(feed.name)) if store.exists("bronze", feed.name) else spark.createDataFrame([], "_landing_file string, _characters long")
+        loaded = bronze.groupBy(F.col("_landing_file").alias(LANDING_FILE)).agg(F.count(F.lit(1)).alias("bronze_rows"), F.sum("_characters").alias("bronze_characters"))
+        aside = store.read("bronze", set_aside_name(feed)) if store.exists("bronze", set_aside_name(feed)) else spark.createDataFrame([], f"{LANDING_FILE} string")
+        both = loaded.join(aside.select(LANDING_FILE, F.lit(True).alias("aside")).distinct(), LANDING_FILE, "full")
+        status = F.when(F.col("aside").isNull(), "loaded").when(F.col("bronze_rows").isNull(), "set aside").otherwise("corrected")
+        counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("bronze_rows", "bronze_characters")]
+        reports.append(both.select(F.lit(feed.name).alias("feed"), LANDING_FILE, status.alias("status"), *counts))
+    return reduce(DataFrame.union, reports)
+
+
 def start_increment_streams(
     spark: SparkSession,
     landing_dir: str,
@@ -229,9 +301,9 @@ def start_increment_streams(
     epoch = store.current_epoch() or store.start_epoch()
     queries = []
     for feed in FEEDS.values():
-        rows = stream_landed_records(spark, increment_glob(landing_dir, feed), feed, max_files_per_trigger)
+        files = stream_landed_files(spark, increment_glob(landing_dir, feed), max_files_per_trigger)
         queries.append(
-            rows.writeStream.foreachBatch(_bronze_batch_writer(store, feed, epoch, run))
+            files.writeStream.foreachBatch(_bronze_batch_writer(store, feed, epoch, run))
             .option("checkpointLocation", store.checkpoint_path(epoch, feed.name))
             .trigger(availableNow=True)
             .start()
@@ -365,10 +437,11 @@ def load_records(spark: SparkSession, landing_dir: str, root: str, feed: Feed) -
     read back from both tables; an empty field is NULL.
     """
     store = LakeStore(spark, root)
-    landed = without_erased(store, read_landed_records(spark, f"{feed_dir(landing_dir, feed)}/*", feed, multi_line=True), feed.key)
+    files = _with_declared_header(inspect_files(spark, [f"{feed_dir(landing_dir, feed)}/*"]), feed)
+    landed = without_erased(store, read_files(spark, files, feed), feed.key)
     records = store.write(landed, "bronze", f"landed_{feed.name}")  # parsed once for both tables
     sound = records.where(F.col("malformed").isNull()).drop("malformed")
-    store.write_bronze_full(to_bronze(sound, feed, lineage()), feed.name)
+    store.write_bronze_full(to_bronze(sound, feed, lineage(feed)), feed.name)
     store.write_bronze_full(_quarantined(records, feed), quarantine_name(feed))
     bronze, quarantine = (spark.read.parquet(store.bronze_path(name)) for name in (feed.name, quarantine_name(feed)))
     values = [F.nullif(F.col(c).cast("string"), F.lit("")) for c in store.read_bronze(feed.name).columns]

@@ -56,15 +56,13 @@ def increment_glob(landing_dir: str, feed: Feed) -> str:
     return f"{feed_dir(landing_dir, feed)}/{feed.increment_glob}"
 
 
+def csv_options() -> dict[str, str]:
+    """How fields are quoted and which are NULL, for every reader of landed text."""
+    return {"nullValue": PARSER_NULL_MARK, "escape": '"', "mode": "PERMISSIVE"}
+
+
 def _csv_options(reader, feed: Feed):
-    return (
-        reader.schema(feed.landing_schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("nullValue", PARSER_NULL_MARK)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-    )
+    return reader.schema(feed.landing_schema).option("header", True).option("enforceSchema", False).options(**csv_options())
 
 
 def _with_landing_metadata(df: DataFrame, feed: Feed, *more: Column) -> DataFrame:
@@ -92,18 +90,12 @@ def _with_malformed(reader, spec: Feed):
     return _csv_options(reader, spec).schema(schema).option("columnNameOfCorruptRecord", MALFORMED).option("columnPruning", False)
 
 
-def read_landed_records(spark: SparkSession, path: str, feed: Feed | str, multi_line: bool = False) -> DataFrame:
-    """Like :func:`read_landed`, with ``malformed`` as a last column.
+def read_sound_lines(spark: SparkSession, paths: list[str], feed: Feed) -> DataFrame:
+    """Like :func:`read_landed`, with ``malformed`` as a last column, for files whose records all end with their line.
 
-    ``malformed`` is the whole text of a record with too many or too few
-    fields, and NULL for sound records.  Several tasks share a large file, so a
-    record ends with its line.  With ``multi_line`` line breaks inside quotes
-    belong to the record, and one task reads one file, because only the parser
-    can tell where a record ends.
+    ``malformed`` is the whole text of a record with too many or too few fields, and NULL for sound records.
     """
-    spec = FEEDS[feed] if isinstance(feed, str) else feed
-    rows = _with_malformed(spark.read, spec).option("multiLine", multi_line).csv(path)
-    return _with_landing_metadata(rows, spec, F.col(MALFORMED).alias("malformed"))
+    return _with_landing_metadata(_with_malformed(spark.read, feed).csv(paths), feed, F.col(MALFORMED).alias("malformed"))
 
 
 def record_fields(record: Column | str) -> Column:
@@ -133,13 +125,10 @@ def stream_landed(
     return _with_landing_metadata(reader.csv(path), spec)
 
 
-def stream_landed_records(
-    spark: SparkSession, path: str, feed: Feed | str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Like :func:`stream_landed`, with ``malformed`` as in :func:`read_landed_records`."""
-    spec = FEEDS[feed] if isinstance(feed, str) else feed
-    reader = _file_stream(_with_malformed(spark.readStream, spec), max_files_per_trigger)
-    return _with_landing_metadata(reader.csv(path), spec, F.col(MALFORMED).alias("malformed"))
+def stream_landed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the files that land, one row (``path, modificationTime, length``) each, without reading them."""
+    reader = _file_stream(spark.readStream.format("binaryFile"), max_files_per_trigger)
+    return reader.schema("path string, modificationTime timestamp, length long, content binary").load(path).drop("content")
 
 
 def check_landed_headers(spark: SparkSession, landing_dir: str) -> DataFrame:

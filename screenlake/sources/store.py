@@ -158,9 +158,9 @@ class LakeStore:
             .parquet(self.bronze_path(feed))
         )
 
-    def write_bronze_batch(self, df: DataFrame, feed: str, batch_id: int) -> None:
+    def write_bronze_batch(self, df: DataFrame, feed: str, batch_id: int | str) -> None:
         """Write one stream batch into its own partition, replacing an earlier attempt."""
-        df.write.mode("overwrite").parquet(f"{self.bronze_path(feed)}/{BATCH_COLUMN}={int(batch_id)}")
+        df.write.mode("overwrite").parquet(f"{self.bronze_path(feed)}/{BATCH_COLUMN}={batch_id}")
 
     def read_bronze(self, feed: str, schema: StructType | None = None) -> DataFrame:
         """All bronze rows of a feed, older batches reading newly added columns as NULL.
