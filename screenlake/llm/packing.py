@@ -9,11 +9,13 @@ their rank among the pieces of the same length.
 
 Defined results: a NULL or empty text is a document of the end token alone.
 Repeated rows are packed as often as they occur.  An empty table gives an
-empty result.  Strings of special tokens inside a text are ordinary text.
+empty result.  Strings of special tokens inside a text give the ids of these
+tokens, as in the tokenizer itself.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -23,6 +25,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +43,29 @@ RANKED_ROWS = 100_000
 _FIT_ROUNDS = 400
 _REMEMBERED = 1_000_000
 _CHUNKS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
-_RARE_SPACES = re.compile(r"[\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_LATIN = re.compile("[\x00-\u024f]*")
+_RARE_SPACES = r"[\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: How byte-level vocabularies split text before they merge bytes.
+_SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else the next from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _ranked(definition: dict) -> tiktoken.Encoding | None:
+    """The same vocabulary for a faster library; None unless its merges come in the order of their ids."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    merged = [model["vocab"].get("".join(m if isinstance(m, list) else m.split(" "))) for m in model.get("merges", [])]
+    plain = not definition.get("normalizer") and splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space") and splitter.get("use_regex", True)
+    if model.get("type") != "BPE" or not plain or None in merged or merged != sorted(merged):
+        return None
+    special, byte = {t["content"] for t in definition.get("added_tokens", [])}, _byte_characters()
+    ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("chunks", pat_str=_SPLITS, mergeable_ranks=ranks, special_tokens={})
 
 
 class ChunkTokenizer:
@@ -48,8 +73,9 @@ class ChunkTokenizer:
 
     The vocabulary never joins a space to the word before it, so a text can be
     cut there and the ids of chunks seen before can be reused, also by later
-    tasks of the same Python process.  Texts with white space other than blanks,
-    tabs and line ends are tokenised in one go.
+    tasks of the same Python process.  Texts with special tokens, or with white space
+    other than blanks, tabs and line ends, are tokenised in one go.  New chunks of
+    Latin text go through a faster library with the same vocabulary.
     """
 
     def __init__(self, definition: str) -> None:
@@ -62,20 +88,32 @@ class ChunkTokenizer:
     @cached_property
     def tokenizer(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        return Tokenizer.from_str(self.definition)
+
+    @cached_property
+    def ranked(self) -> tiktoken.Encoding | None:
+        return _ranked(json.loads(self.definition))
+
+    @cached_property
+    def undivided(self) -> re.Pattern:
+        """What makes a text be tokenised in one go."""
+        special = [re.escape(t["content"]) for t in json.loads(self.definition).get("added_tokens", [])]
+        return re.compile("|".join([_RARE_SPACES, *special]))
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: set[str], undivided: set[str]) -> dict[str, bytes]:
+        latin = [t for t in texts - undivided if t.isascii() or _LATIN.fullmatch(t)] if self.ranked else []
+        found = {t: array("I", self.ranked.encode_ordinary(t)).tobytes() for t in latin}
+        others = [t for t in texts if t not in found]
+        return found | {t: array("I", e.ids).tobytes() for t, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        chunks = [[t] if _RARE_SPACES.search(t) else _CHUNKS.findall(t) for t in texts]
-        new = list(set().union(*chunks).difference(self.known))
+        undivided = {t for t in texts if self.undivided.search(t)}
+        chunks = [[t] if t in undivided else _CHUNKS.findall(t) for t in texts]
+        new = set().union(*chunks).difference(self.known)
         if len(self.known) + len(new) > _REMEMBERED:
             self.known = {}
-            new = list(set().union(*chunks))
-        self.known.update(zip(new, self._encode(new), strict=True))
+            new = set().union(*chunks)
+        self.known.update(self._encode(new, undivided))
         out = [b"".join(map(self.known.__getitem__, c)) for c in chunks]
         for chunk in new:
             if len(chunk) > 64:
