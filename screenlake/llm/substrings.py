@@ -22,6 +22,7 @@ another.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,8 @@ def suffixes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         total *= np.uint64(0xD6E8FEB86659FD93)
         total += words.hashes[k : n + k]
         if k + 1 in PREFIX_WORDS:
-            bins.append((mix(total[inside]) >> np.uint64(50)).astype(np.int64))
+            # The whole window is dealt to any number of groups, shorter prefixes to the bins that are counted.
+            bins.append((mix(total[inside]) >> np.uint64(50 if k + 1 < WINDOW_WORDS else 20)).astype(np.int64))
     return inside, np.stack(bins), mix(total[inside] ^ np.uint64(0x5851F42D4C957F2D))
 
 
@@ -61,7 +63,7 @@ def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     hasher, counts = WordHasher(), np.zeros((len(PREFIX_WORDS), PREFIX_BINS), np.int64)
     for batch in slices(batches):
         for row, bins in zip(counts, suffixes(split_words(batch.column("text"), hasher))[1], strict=True):
-            row += np.bincount(bins, minlength=PREFIX_BINS)
+            row += np.bincount(bins % PREFIX_BINS, minlength=PREFIX_BINS)
     parts = counts.reshape(-1, 1024)
     yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "counts"])
 
@@ -71,34 +73,46 @@ def _sum_counts(rows: pa.Table) -> pa.Table:
     return pa.table({"part": pa.array([rows.column("part")[0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
 
 
-def prefix_groups(texts: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -> np.ndarray:
-    """The group of each prefix bin, or -1 where the next longer prefix decides.
+@dataclass(frozen=True)
+class Groups:
+    """How suffixes are dealt to groups: by bin for short prefixes, and evenly for those that only whole windows decide."""
+
+    #: For each shorter prefix length, the group of each bin, or -1 where the next longer prefix decides.
+    table: np.ndarray
+    #: First group of suffixes that no shorter prefix decides, and the number of such groups.
+    first: int = 0
+    even: int = 1
+
+    @property
+    def count(self) -> int:
+        return self.first + self.even
+
+    def of(self, bins: np.ndarray) -> np.ndarray:
+        found = np.full(bins.shape[1], -1, np.int64)
+        for depth, groups in enumerate(self.table):
+            found = np.where(found < 0, groups[bins[depth]], found)
+        return np.where(found < 0, self.first + bins[-1] % self.even, found)
+
+
+def prefix_groups(texts: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -> Groups:
+    """Groups of about ``group_suffixes`` suffixes at most, however many there are.
 
     Prefixes are counted over all texts.  The table has a fixed size.
     """
     schema = "part int, counts binary"
     parts = texts.select("text").mapInArrow(_count_prefixes, schema).groupBy("part").applyInArrow(_sum_counts, schema).collect()
-    groups = np.zeros((len(PREFIX_WORDS), PREFIX_BINS), np.int32)
+    table = np.full((len(PREFIX_WORDS) - 1, PREFIX_BINS), -1, np.int64)
     if not parts:
-        return groups
-    counts = np.stack([np.frombuffer(p.counts, np.int64) for p in sorted(parts)]).reshape(groups.shape)
+        return Groups(table)
+    counts = np.stack([np.frombuffer(p.counts, np.int64) for p in sorted(parts)]).reshape(len(PREFIX_WORDS), PREFIX_BINS)
     first, undecided, total = 0, 1.0, max(1, counts[0].sum())
-    for depth, row in enumerate(counts):
-        stays = row <= group_suffixes if depth < len(PREFIX_WORDS) - 1 else np.ones(PREFIX_BINS, bool)
+    for depth, row in enumerate(counts[:-1]):
+        stays = row <= group_suffixes
         filled = np.cumsum(np.where(stays, row * undecided, 0))
-        groups[depth] = np.where(stays, first + filled // group_suffixes, -1)
-        first = int(groups[depth].max()) + 1
+        table[depth] = np.where(stays, first + filled // group_suffixes, -1)
+        first = max(first, int(table[depth].max()) + 1)
         undecided *= row[~stays].sum() / total
-        if undecided == 0:
-            break
-    return groups
-
-
-def _grouped(bins: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    found = groups[0][bins[0]]
-    for depth in range(1, len(groups)):
-        found = np.where(found < 0, groups[depth][bins[depth]], found)
-    return found
+    return Groups(table, first, 1 + int(undecided * total) // group_suffixes)
 
 
 def _runs(*keys: np.ndarray) -> np.ndarray:
@@ -108,7 +122,7 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1])
 
 
-def repeated_windows(documents: DataFrame, groups: np.ndarray) -> DataFrame:
+def repeated_windows(documents: DataFrame, groups: Groups) -> DataFrame:
     """``doc_id, version, marks``: the windows of each document that also start in one with a smaller id.
 
     ``documents`` has ``doc_id, version, text``.  A mark has the window's group
@@ -116,7 +130,7 @@ def repeated_windows(documents: DataFrame, groups: np.ndarray) -> DataFrame:
     Marks travel in packed blocks of documents.
     """
     shared = documents.sparkSession.sparkContext.broadcast(groups)
-    blocks = 1 + int(groups.max()) // BLOCK_GROUPS
+    blocks = 1 + groups.count // BLOCK_GROUPS
 
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -127,7 +141,7 @@ def repeated_windows(documents: DataFrame, groups: np.ndarray) -> DataFrame:
             first, bins, prints = suffixes(words)
             if not len(first):
                 continue
-            document, group = words.document[first], _grouped(bins, shared.value)
+            document, group = words.document[first], shared.value.of(bins)
             order = np.argsort(prints, kind="stable")
             starts = _runs(prints[order])
             smallest = np.repeat(ids[document[order[starts]]], np.diff(starts, append=len(order)))
@@ -223,15 +237,15 @@ def remove_repeats(documents: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -
     return joined.withColumn("_cut", cut("text", "_marks")).select(*(c for c in rows.columns if c != "_row"), "_cut.*")
 
 
-def _without(batch: pa.RecordBatch, hasher: WordHasher, groups: np.ndarray) -> pa.Array:
+def _without(batch: pa.RecordBatch, hasher: WordHasher, groups: Groups) -> pa.Array:
     """Word counts and texts of a slice without its marked windows."""
     words = split_words(batch.column("text"), hasher)
     first, bins, _ = suffixes(words)
     gone = np.zeros(len(words.hashes) + WINDOW_WORDS + 1, np.int32)
     marks = batch.column("marks")
     if len(first) and len(entries := marks.flatten()):
-        many = int(groups.max()) + 1
-        key = words.document[first] * many + _grouped(bins, groups)
+        many = groups.count
+        key = words.document[first] * many + groups.of(bins)
         order = np.argsort(key, kind="stable")
         entries = entries.to_numpy()
         wanted = np.repeat(np.arange(len(marks)), marks.value_lengths().fill_null(0).to_numpy()) * many + (entries >> 32)
