@@ -41,7 +41,8 @@ END_TOKEN = 2
 #: Pieces of one length that are ranked in one group.
 RANKED_ROWS = 100_000
 _FIT_ROUNDS = 400
-_REMEMBERED = 1_000_000
+#: Chunks after which only those that come up again are kept.
+_REMEMBERED = 250_000
 _CHUNKS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 _LATIN = re.compile("[\x00-\u024f]*")
 _RARE_SPACES = r"[\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
@@ -81,9 +82,10 @@ class ChunkTokenizer:
     def __init__(self, definition: str) -> None:
         self.definition = definition
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def __getstate__(self) -> dict:
-        return {"definition": self.definition, "known": {}}
+        return {"definition": self.definition, "known": {}, "before": {}}
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -109,11 +111,11 @@ class ChunkTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         undivided = {t for t in texts if self.undivided.search(t)}
         chunks = [[t] if t in undivided else _CHUNKS.findall(t) for t in texts]
+        if len(self.known) > _REMEMBERED:
+            self.before, self.known = self.known, {}
         new = set().union(*chunks).difference(self.known)
-        if len(self.known) + len(new) > _REMEMBERED:
-            self.known = {}
-            new = set().union(*chunks)
-        self.known.update(self._encode(new, undivided))
+        self.known.update({c: self.before[c] for c in new.intersection(self.before)})
+        self.known.update(self._encode(new.difference(self.known), undivided))
         out = [b"".join(map(self.known.__getitem__, c)) for c in chunks]
         for chunk in new:
             if len(chunk) > 64:
