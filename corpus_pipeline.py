@@ -17,9 +17,14 @@ SURE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: no letters at all, or no language more likely than the rest."""
+    """Drop documents in no recognisable language: no letters at all, or no language more likely than the rest.
+
+    Without a labelled document there is nothing to judge by, and every document stays.
+    """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY_FILE)
     model = language.fit(docs.where(~language.held_out()), vocabulary)
+    if not model.languages:
+        return docs
     judged = language.predict(docs.select(F.struct(*docs.columns).alias("_row"), "text"), model)
     return judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= SURE)).select("_row.*")
 
