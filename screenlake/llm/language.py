@@ -9,7 +9,8 @@ labelled texts.
 Defined results: a text that is NULL or has no letter gets ``und`` and score 0,
 as does every text when there was nothing to learn from.  Letters outside the
 vocabulary count as one unknown piece.  Runs of more than 32 letters are scored
-in parts of 32.  Equal scores go to the language that sorts first.
+in parts of 32.  Digits and signs for numbers are not letters.  Equal scores go
+to the language that sorts first.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 TEXTS_PER_LANGUAGE = 3000
 ROUNDS = 3
 LONGEST_PART = 32
-LONGEST_PIECE = 12
+_TINY = np.finfo(float).tiny
 _BATCH = 8192
 _REMEMBERED = 800_000
 _LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_PART}}}")
@@ -45,7 +46,12 @@ _LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_PART}}}")
 
 def words_of(text: str | None) -> list[str]:
     """Lower-case runs of letters, cut into parts of at most 32."""
-    return _LETTERS.findall(text.lower()) if text else []
+    text = (text or "").lower()
+    words = _LETTERS.findall(text)
+    if not words or "".join(words).isalpha():
+        return words
+    # Regular expressions take fractions and circled digits for word characters.
+    return _LETTERS.findall("".join(c if c.isalpha() else " " for c in text))
 
 
 def read_vocabulary(path: str) -> list[str]:
@@ -57,7 +63,7 @@ def read_vocabulary(path: str) -> list[str]:
                 piece = base64.b64decode(line.split()[0]).decode().lower()
             except (UnicodeDecodeError, IndexError):
                 continue
-            if piece == " " or (piece.removeprefix(" ").isalpha() and len(piece) <= LONGEST_PIECE):
+            if piece == " " or (piece.removeprefix(" ").isalpha() and len(piece) <= LONGEST_PART + 1):
                 pieces.add(piece)
     return sorted(pieces | {" "})
 
@@ -93,8 +99,8 @@ class PieceModel:
         A letter that is no piece by itself gets an edge of the unknown piece.
         """
         joined = " " + " ".join(words)
-        edges = np.array([last << 24 | found for last, found in self._finder.iter(joined)], np.int64)
-        last, length, piece = edges >> 24, edges >> 20 & 15, edges & 0xFFFFF
+        edges = np.array([last << 26 | found for last, found in self._finder.iter(joined)], np.int64)
+        last, length, piece = edges >> 26, edges >> 20 & 63, edges & 0xFFFFF
         alone = np.zeros(len(joined), bool)
         alone[last[length == 1]] = True
         unknown = np.flatnonzero(~alone)
@@ -104,7 +110,7 @@ class PieceModel:
         sizes = np.array([len(w) + 1 for w in words])
         word = np.repeat(np.arange(len(words)), sizes)[last]
         end = last + 1 - (np.cumsum(sizes) - sizes)[word]
-        step = end << 4 | length
+        step = end << 6 | length
         order = np.argsort(step, kind="stable")
         cuts = np.flatnonzero(np.diff(step[order])) + 1
         return [(int(end[e[0]]), int(length[e[0]]), word[e], piece[e]) for e in np.split(order, cuts) if len(e)]
@@ -127,7 +133,7 @@ class PieceModel:
         for i in range(0, len(words), _BATCH):
             part = words[i : i + _BATCH]
             sums = self.forward(part, self.lattice(part))
-            out.append(np.log(sums[np.arange(len(part)), [len(w) + 1 for w in part]]))
+            out.append(np.log(np.maximum(sums[np.arange(len(part)), [len(w) + 1 for w in part]], _TINY)))
         return np.concatenate(out) if out else np.zeros((0, len(self.languages)))
 
     def expected_counts(self, words: list[str], language: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -138,7 +144,7 @@ class PieceModel:
         last = np.array([len(w) + 1 for w in words])
         back = np.zeros(sums.shape[:2])
         back[np.arange(len(words)), last] = 1
-        total = sums[np.arange(len(words)), last, 0]
+        total = np.maximum(sums[np.arange(len(words)), last, 0], _TINY)
         for end, length, word, piece in reversed(steps):
             share = back[word, end] * self.probabilities[piece, language[word]]
             np.add.at(counts, (piece, language[word]), weight[word] * sums[word, end - length, 0] * share / total[word])

@@ -19,8 +19,12 @@ dropped in its favour.  Without training text nothing is added to the patterns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +113,7 @@ def run_features(text: str, run: list[tuple[int, int]], runs: int) -> list[list[
         token = text[start:end]
         before, after = text[max(0, start - 40) : start].lower().split(), text[end : end + 20].lower().split()
         counts = Counter(token)
-        spread = -sum(n / len(token) * np.log2(n / len(token)) for n in counts.values())
+        spread = -sum(n / len(token) * log2(n / len(token)) for n in counts.values())
         digits = sum(c.isdigit() for c in token) * 5 // len(token)
         hexadecimal = not set(token.lower()) - set("0123456789abcdef")
         names = (
@@ -122,6 +126,7 @@ def run_features(text: str, run: list[tuple[int, int]], runs: int) -> list[list[
     return out
 
 
+@lru_cache(1 << 16)
 def _number(name: str) -> int:
     value = 0
     for byte in name.encode("utf-8", "replace"):
@@ -187,11 +192,23 @@ class Tagger:
         return np.exp(forth + back - total), pairs
 
 
-def _tags(run: list[tuple[int, int]], spans: list[Span]) -> list[int]:
+class Reach:
+    """How far the spans that start before a place reach, looked up without going through all spans."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        self.starts = [start for start, _, _ in spans]
+        self.ends = list(accumulate((end for _, _, end in spans), max))
+
+    def before(self, place: int) -> int:
+        earlier = bisect_left(self.starts, place)
+        return self.ends[earlier - 1] if earlier else -1
+
+
+def _tags(run: list[tuple[int, int]], reach: Reach) -> list[int]:
     tags: list[int] = []
     for start, end in run:
-        inside = any(s < end and start < e for s, _, e in spans)
-        joined = inside and tags and tags[-1] != OUTSIDE and any(s < start and end <= e for s, _, e in spans)
+        inside = reach.before(end) > start
+        joined = inside and tags and tags[-1] != OUTSIDE and reach.before(start) >= end
         tags.append(INSIDE if joined else BEGIN if inside else OUTSIDE)
     return tags
 
@@ -205,8 +222,8 @@ def fit(texts: DataFrame, most: int = TRAINING_TEXTS) -> Tagger:
         for batch in slices(batches):
             rows = []
             for text in batch.column("text").to_pylist():
-                runs, spans = token_runs(text or ""), pattern_spans(text or "")
-                rows += [(run_features(text, run, len(runs)), _tags(run, spans)) for run in runs]
+                runs, reach = token_runs(text or ""), Reach(pattern_spans(text or ""))
+                rows += [(run_features(text, run, len(runs)), _tags(run, reach)) for run in runs]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.list_(pa.int32()))), pa.array([r[1] for r in rows], pa.list_(pa.int32()))], ["features", "tags"])
 
     tagger = Tagger()
@@ -218,12 +235,11 @@ def fit(texts: DataFrame, most: int = TRAINING_TEXTS) -> Tagger:
 def all_spans(text: str, tagger: Tagger) -> list[Span]:
     """Pattern spans, and the tagger's spans that touch none of them."""
     spans = pattern_spans(text)
-    runs = token_runs(text)
+    runs, reach = token_runs(text), Reach(spans)
     added: list[Span] = []
     for run in runs:
-        fixed = [s for s in spans if s[0] < run[-1][1] and run[0][0] < s[2]]
         for (start, end), tag in zip(run, tagger.decode(run_features(text, run, len(runs))), strict=True):
-            if tag == OUTSIDE or any(s < end and start < e for s, _, e in fixed):
+            if tag == OUTSIDE or reach.before(end) > start:
                 continue
             if tag == INSIDE and added and not text[added[-1][2] : start].strip():
                 added[-1] = (added[-1][0], 3, end)
