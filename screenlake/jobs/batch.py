@@ -7,16 +7,19 @@ what the caller sees is what was stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenlake.jobs.layers import Layers
 from screenlake.functions.rules import to_int
 from screenlake.operators import propensity
 from screenlake.operators.quality import split_by_key
-from screenlake.plans import bronze, gold, identity, loads, patients, reports, risk_parts, trend
+from screenlake.plans import bronze, drift, gold, identity, loads, matching, patients, reminders, reports, risk_parts, silver, trend
 from screenlake.plans.loads import in_parallel
 from screenlake.sources.feed_tables import read_feed_table, read_table
-from screenlake.sources.feeds import DEMOGRAPHICS, DETAILS, DETECTIONS, FEEDS, RISK_FACTORS, RISK_SCORES
+from screenlake.sources.feeds import ARRIVED_AT, DEMOGRAPHICS, DETAILS, DETECTIONS, FEEDS, RISK_FACTORS, RISK_SCORES
 from screenlake.sources.store import LakeStore, new_work_root
 
 
@@ -388,6 +391,35 @@ def recall_status_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trend.recall_status_trend(requests, rows(RISK_FACTORS.name), rows(RISK_SCORES.name))
 
 
+def recall_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reminders to urgent patients after every requested load run, repeated until they are seen."""
+    rows = Layers(spark, tables_dir).rows
+    requests = read_table(spark, tables_dir, "load_requests")
+    return reminders.recall_reminders(_store(spark, "reminders"), requests, rows(RISK_FACTORS.name), rows(RISK_SCORES.name), rows(DETECTIONS.name))
+
+
+def recall_backtest(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2025, 2, 1)) -> DataFrame:
+    """Detections from a cutoff on, per recall status as it was known before the cutoff."""
+    layers = Layers(spark, tables_dir)
+    known = lambda feed: bronze.to_bronze(layers.rows(feed.name).where(F.col(ARRIVED_AT) < F.lit(cutoff).cast("timestamp_ntz")), feed)
+    status = risk_parts.recall_status_by_patient(silver.silver_risk_factors(known(RISK_FACTORS)), silver.silver_risk_scores(known(RISK_SCORES)))
+    return reports.recall_backtest(status, layers.silver_detections, cutoff.date())
+
+
+def matched_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every cancer type, each patient who has it paired with a similar one who doesn't; stored."""
+    layers, store = Layers(spark, tables_dir), _store(spark, "matching")
+    people = store.write(matching.patients_in_cells(layers.latest_patient_details, layers.latest_demographics, layers.silver_risk_factors, layers.as_of), "gold", "patient_cells")
+    cases = store.write(matching.cases_of(people, layers.silver_detections), "gold", "cases")
+    plan = store.write(matching.plan_pairs(people, cases), "gold", "pairing_plan")
+    return store.write(matching.matched_controls(people, cases, plan), "gold", "matched_controls")
+
+
+def feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New codes and shifted shares in each coded column of each landed file, against the files before it."""
+    return drift.feed_drift(Layers(spark, tables_dir).all_rows())
+
+
 def detection_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on patients with id % 5 != 0, store the model, and score every profiled patient."""
     layers = Layers(spark, tables_dir)

@@ -270,6 +270,18 @@ def urgent_without_detection(status_by_patient: DataFrame, detections: DataFrame
     )
 
 
+def recall_backtest(status_before: DataFrame, detections: DataFrame, cutoff: dt.date) -> DataFrame:
+    """How many patients of each recall status were detected from the cutoff's day on.
+
+    ``status_before`` is what was known before the cutoff.  Patients detected before it are left out.
+    """
+    dates = detections.groupBy("patient_id").agg(F.min("detection_date").alias("_first"))
+    joined = status_before.select("patient_id", "recall_status").join(dates, "patient_id", "left")
+    undetected = joined.where(F.col("_first").isNull() | (F.col("_first") >= F.lit(cutoff)))
+    counts = undetected.groupBy("recall_status").agg(F.count(F.lit(1)).alias("patients"), F.count("_first").alias("detected_later"))
+    return counts.withColumn("detection_rate_percent", percent("detected_later", "patients"))
+
+
 def detection_rate_by_likelihood_tier(risk_profile: DataFrame, detections: DataFrame) -> DataFrame:
     """Per likelihood tier: distinct patients, how many have a detection, and the percentage.
 
