@@ -16,8 +16,8 @@ The benchmark is held in blocks of a fixed number of words, one pass over the
 documents for each block; usual benchmarks fit one block.
 
 Defined results: letter case and punctuation are ignored.  Items with fewer
-than ``FEWEST_WORDS`` words are too common to tell anything and match nothing.
-Items with fewer than ``FEWEST_CHANGED`` words must occur whole and unchanged.  NULL and empty texts
+than ``FEWEST_CHANGED`` words must occur whole and unchanged.  Those with fewer than ``FEWEST_WORDS``
+words occur in passing everywhere, so they count where they are the whole text.  NULL and empty texts
 have no overlaps.  Of several overlaps of a document with one item, the one
 with the most agreeing words is reported.
 """
@@ -37,6 +37,7 @@ from screenlake.llm.words import PUNCTUATION, WordHasher, Words, mix, slices, sp
 
 #: 1 marks the words a seed looks at.
 SEEDS = ("1111", "1110111")
+#: Words of an item from which on it counts inside other text.
 FEWEST_WORDS = 5
 #: Words of an item from which on some may differ.
 FEWEST_CHANGED = 12
@@ -72,7 +73,7 @@ class _Benchmark:
         self.lengths = np.diff(self.first)
         most = self.lengths - self.lengths // (AGREEING_EACH + 1)
         self.needed = np.where(self.lengths < FEWEST_CHANGED, self.lengths, np.minimum(OVERLAP_WORDS, most))
-        whole = {int(n) for n in self.lengths if FEWEST_WORDS <= n < FEWEST_CHANGED}
+        whole = {int(n) for n in self.lengths if 0 < n < FEWEST_CHANGED}
         self.masks = [*SEEDS, *("1" * n for n in sorted(whole))]
         self.tables = []
         for number, mask in enumerate(self.masks):
@@ -91,9 +92,11 @@ class _Benchmark:
         words = split_words(texts, hasher)
         document = words.document
         lines = set()
-        for mask, (quick, keys, owner, place, work) in zip(self.masks, self.tables, strict=True):
+        for number, (mask, (quick, keys, owner, place, work)) in enumerate(zip(self.masks, self.tables, strict=True)):
             seeds = _seeds(words.hashes, mask)
             near = np.flatnonzero(quick[seeds & _FILTER])
+            if number >= len(SEEDS) and len(mask) < FEWEST_WORDS:
+                near = near[words.counts[document[near]] == len(mask)]
             low, high = np.searchsorted(keys, seeds[near]), np.searchsorted(keys, seeds[near], "right")
             near, low, high = (x[high > low] for x in (near, low, high))
             pieces = np.flatnonzero(np.diff(np.cumsum(work[high] - work[low]) // COMPARED_WORDS)) + 1
