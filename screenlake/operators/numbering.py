@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from screenlake.operators.joins import shuffled
+
 
 def number_within(rows: DataFrame, group: list[str], order: str, name: str = "number", parts: int = 64) -> DataFrame:
     """Add ``name``: 0, 1, ... for the rows of each group, without a gap and in no meaningful order.
@@ -19,5 +21,5 @@ def number_within(rows: DataFrame, group: list[str], order: str, name: str = "nu
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(*group, "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
     own = F.row_number().over(Window.partitionBy(*group, "_part").orderBy(order)) - 1
-    numbered = split.withColumn("_own", own).join(starts, [*group, "_part"])
+    numbered = split.withColumn("_own", own).join(shuffled(starts), [*group, "_part"])
     return numbered.select(*rows.columns, (F.col("_start") + F.col("_own")).alias(name))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlake.functions.rules import DEFAULT_AS_OF, age_band, age_years, parse_birth_date, sum_columns
+from screenlake.operators.joins import shuffled
 from screenlake.operators.numbering import number_within
 from screenlake.sources.feeds import FACTORS
 
@@ -35,7 +36,7 @@ def patients_in_cells(latest_details: DataFrame, latest_demographics: DataFrame,
     flagged = factors.where("id IS NOT NULL").groupBy(F.col("id").alias("patient_id")).agg(F.bit_or(flags).alias("factors"))
     details = latest_details.select("patient_id", age_band(age_years(parse_birth_date("date_of_birth"), as_of)).alias("age_group"))
     sex = latest_demographics.select("patient_id", F.upper(F.substring(F.trim("gender"), 1, 1)).alias("sex"))
-    joined = details.join(flagged, "patient_id").join(sex, "patient_id", "left")
+    joined = details.join(shuffled(flagged), "patient_id").join(shuffled(sex), "patient_id", "left")
     return joined.select("patient_id", "age_group", F.coalesce("sex", F.lit("")).alias("sex"), "factors")
 
 
@@ -93,7 +94,7 @@ def chosen_controls(patients: DataFrame, cases: DataFrame, plan: DataFrame) -> D
     own_cases = cases.groupBy(*cell).agg(F.count(F.lit(1)).alias("cases"))
     limits = asked.join(own_cases, cell, "left").select(*cell, "asked", (F.col("asked") + F.coalesce("cases", F.lit(0))).alias("first"))
     possible = number_within(patients, CELL, "patient_id").join(limits, CELL).where("number < first").drop("number", "first")
-    others = possible.join(cases.select("cancer_type", "patient_id"), ["cancer_type", "patient_id"], "left_anti")
+    others = possible.join(shuffled(cases.select("cancer_type", "patient_id")), ["cancer_type", "patient_id"], "left_anti")
     return number_within(others, cell, "patient_id").where("number < asked").select(*cell, "patient_id", "number")
 
 
@@ -108,9 +109,9 @@ def matched_controls(patients: DataFrame, cases: DataFrame, plan: DataFrame) ->
     study = ["cancer_type", *STRATUM]
     pairs = places.select(*study, "case_factors", "control_factors", (F.col("case_from") + F.col("i")).alias("case_number"), (F.col("control_from") + F.col("i")).alias("control_number"))
     controls = chosen_controls(patients, cases, plan).select(*study, F.col("factors").alias("control_factors"), F.col("number").alias("control_number"), F.col("patient_id").alias("control_id"))
-    filled = pairs.join(controls, [*study, "control_factors", "control_number"])
+    filled = pairs.join(shuffled(controls), [*study, "control_factors", "control_number"])
     numbered = number_within(cases, ["cancer_type", *CELL], "patient_id", "case_number").withColumnRenamed("factors", "case_factors")
-    joined = numbered.join(filled, [*study, "case_factors", "case_number"], "left")
+    joined = numbered.join(shuffled(filled), [*study, "case_factors", "case_number"], "left")
     return joined.select(
         "cancer_type",
         F.col("patient_id").alias("case_id"),
@@ -124,4 +125,4 @@ def matched_controls(patients: DataFrame, cases: DataFrame, plan: DataFrame) ->
 def cases_of(patients: DataFrame, detections: DataFrame) -> DataFrame:
     """The patients with a detection of each cancer type, once per type."""
     kind = F.lower(F.trim("cancer_type"))
-    return detections.select("patient_id", kind.alias("cancer_type")).where("cancer_type != ''").distinct().join(patients, "patient_id")
+    return detections.select("patient_id", kind.alias("cancer_type")).where("cancer_type != ''").distinct().join(shuffled(patients), "patient_id")

@@ -75,3 +75,21 @@ def test_numbers_have_no_gaps(spark):
     for r in number_within(rows, ["kind"], "id").collect():
         numbers[r.kind].append(r.number)
     assert {k: sorted(v) == list(range(len(v))) for k, v in numbers.items()} == dict.fromkeys(["hot", "0", "1", "2"], True)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_and_patients_are_joined_by_shuffling(spark):
+    people = spark.createDataFrame([(1, "40-49", "F", 3), (2, "40-49", "F", 3)], "patient_id int, age_group string, sex string, factors int")
+    cases = matching.cases_of(people, spark.createDataFrame([(1, "Lung")], "patient_id int, cancer_type string"))
+    plan = spark.createDataFrame(
+        [("lung", "40-49", "F", 3, 3, 0, 0, 1)],
+        "cancer_type string, age_group string, sex string, case_factors int, control_factors int, case_from long, control_from long, pairs long",
+    )
+    assert "BroadcastExchange" not in _plan(cases)
+    found = matching.matched_controls(people, cases, plan)
+    # Only the limits of cells, whose number is bounded, may be sent to every worker.
+    assert _plan(found).count("BroadcastHashJoin") <= 2
+    assert [(r.case_id, r.control_id) for r in found.collect()] == [(1, 2)]
