@@ -33,6 +33,11 @@ def test_to_int(session):
     ]
 
 
+def test_to_num_of_digits_and_dots(session):
+    # The full pattern decides about text of more than 300 characters.
+    assert apply(session, rules.to_num, ["7", "7.", "0.25\n", ".", "1.2.3", "9" * 310, "0" * 310 + "4"]) == [7.0, 7.0, 0.25, None, None, None, 4.0]
+
+
 def test_to_num(session):
     assert apply(session, rules.to_num, ["0.42", ".05", "1e-1", " 0.5 ", "n/a", "NaN", "", None, "-0.1", "1e999", "5%"]) == [
         0.42, 0.05, 0.1, 0.5, None, None, None, None, -0.1, None, None

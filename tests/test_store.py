@@ -44,3 +44,18 @@ def test_feed_table_with_reordered_columns_is_rejected(spark, tmp_path):
     df.write.parquet(str(tmp_path / "patient_demographics.parquet"))
     with pytest.raises(HeaderMismatchError):
         read_feed_table(spark, str(tmp_path), DEMOGRAPHICS)
+
+
+def test_statistics_of_a_batch_are_one_small_file(spark):
+    store = LakeStore(spark, new_work_root(spark, "batch-stats"))
+    epoch = store.start_epoch()
+    loads._write_batch_stats(store, epoch, "patient_details", 0, "7", ["a.csv", "b'c.csv"], 12)
+    loads._write_batch_stats(store, epoch, "patient_details", 1, "8", [], 0)
+    for batch in (0, 1):
+        written = store.folders(f"_state/checkpoints/{epoch}/_batches/feed_name=patient_details/_batch={batch}")
+        assert len([name for name in written if name.startswith("part-")]) == 1
+    rows = loads.batch_stats(store).orderBy("batch").collect()
+    assert [tuple(r) for r in rows] == [
+        ("patient_details", "7", 0, 2, 12, ["a.csv", "b'c.csv"]),
+        ("patient_details", "8", 1, 0, 0, []),
+    ]
